@@ -14,3 +14,14 @@ Everything is expressed with DataFrames and Spark SQL so that Catalyst plans and
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    # Ship this package's code with any Python function Spark sends to executors (pandas UDFs
+    # and their helpers), so executors need not have the package installed.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except Exception:
+    pass
