@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import RECORD_COLUMNS
+from tidewater.session import path_exists
 
 
 def first_arrivals(events: DataFrame, record_columns: list[str] | None = None) -> DataFrame:
@@ -94,21 +95,17 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
     incoming = batch.where(F.col(key).isNotNull()).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
-    try:
-        target = spark.read.parquet(table_path)
-        exists = True
-    except Exception:
-        exists = False
-    if not exists:
+    if not path_exists(spark, table_path):
         latest_per_key(incoming, key, order).write.mode("errorifexists").partitionBy(BUCKET).parquet(table_path)
         return {"null_keys": null_keys}
+    target = spark.read.schema(incoming.schema).parquet(table_path)
     touched = incoming.select(BUCKET).distinct()
     affected = target.join(touched, BUCKET, "left_semi")
     merged = latest_per_key(affected.unionByName(incoming.select(*target.columns)), key, order)
     staging = f"{table_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     merged.write.partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(incoming.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -98,3 +98,27 @@ def refine_stored(ws: Workspace, bronze: DataFrame, rules_table: DataFrame) -> l
 def report_frame(spark: SparkSession, results: Sequence[StageResult]) -> DataFrame:
     rows = [r for res in results for r in res.report]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def refresh_from_landing(ws: Workspace, landing_folder: str, root: str | None = None,
+                         schema: T.StructType | None = None) -> list[StageResult]:
+    """One triggered refresh: new landed files into bronze (append, each file once), then
+    silver and gold recomputed from the whole bronze table with the inline rules, in that
+    order, then stop.  A refresh without new files appends nothing and rebuilds the same
+    silver and gold."""
+    from tidewater.schemas import BRONZE_FROM_LINES, EVENT_RECORD
+    from tidewater.streaming.ingest import ingest_landing_incremental
+
+    spark = ws.spark
+    bronze_path = ws.table_path("iot_events_bronze")
+    ingest_landing_incremental(
+        spark,
+        landing_folder,
+        bronze_path,
+        ws.path("_checkpoints", "bronze"),
+        ws.path("_schemas", "bronze"),
+        schema=schema or EVENT_RECORD,
+        root=root,
+    )
+    bronze = spark.read.schema(BRONZE_FROM_LINES).parquet(bronze_path)
+    return refine_inline(ws, bronze)
