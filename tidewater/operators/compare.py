@@ -76,6 +76,20 @@ def require_same_schema(left: DataFrame, right: DataFrame) -> None:
         raise SchemaMismatchError(f"schemas differ: {described}")
 
 
+def _comparable(df: DataFrame) -> DataFrame:
+    """Map columns as sorted entry arrays, so they can be grouped and deduplicated."""
+    cols = [
+        F.array_sort(F.map_entries(F.col(f.name))).alias(f.name) if isinstance(f.dataType, T.MapType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
+def _restore_maps(df: DataFrame, schema: T.StructType) -> DataFrame:
+    maps = {f.name for f in schema.fields if isinstance(f.dataType, T.MapType)}
+    return df.select(*[F.map_from_entries(F.col(c)).alias(c) if c in maps else F.col(c) for c in df.columns])
+
+
 def diff_exact(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """Distinct rows whose count differs between the two tables, with both counts.
 
@@ -84,12 +98,13 @@ def diff_exact(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """
     require_same_schema(expected, actual)
     cols = expected.columns
-    tagged = expected.withColumn("_side", F.lit(0)).unionByName(actual.withColumn("_side", F.lit(1)))
+    e, a = _comparable(expected), _comparable(actual)
+    tagged = e.withColumn("_side", F.lit(0)).unionByName(a.withColumn("_side", F.lit(1)))
     counts = tagged.groupBy(*cols).agg(
         F.count_if(F.col("_side") == 0).cast("long").alias("expected_count"),
         F.count_if(F.col("_side") == 1).cast("long").alias("actual_count"),
     )
-    return counts.where(F.col("expected_count") != F.col("actual_count"))
+    return _restore_maps(counts.where(F.col("expected_count") != F.col("actual_count")), expected.schema)
 
 
 def _amounts_agree(a, e, rtol: float, atol: float):
@@ -112,7 +127,7 @@ def reconcile_by_key(expected: DataFrame, actual: DataFrame, key: str, value: st
     require_same_schema(expected, actual)
 
     def side(df: DataFrame, tag: str) -> DataFrame:
-        distinct = df.distinct()
+        distinct = _comparable(df).distinct()
         return distinct.groupBy(key).agg(
             F.count(F.lit(1)).alias(f"{tag}_rows"),
             F.first(F.struct(value, *exact)).alias(f"{tag}_row"),
@@ -144,7 +159,11 @@ def reconcile_by_key(expected: DataFrame, actual: DataFrame, key: str, value: st
         *[F.when(single_e, F.col(f"e_row.{c}")).alias(f"expected_{c}") for c in exact],
         *[F.when(single_a, F.col(f"a_row.{c}")).alias(f"actual_{c}") for c in exact],
     )
-    return out
+    return _restore_maps(out, T.StructType(
+        [f for f in expected.schema.fields if f.name == key]
+        + [T.StructField(f"{side}_{f.name}", f.dataType) for side in ("expected", "actual") for f in expected.schema.fields
+           if f.name == value or f.name in exact]
+    ))
 
 
 STATUSES = ["equal", "changed", "missing", "extra", "duplicate_key"]

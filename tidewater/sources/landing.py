@@ -36,9 +36,7 @@ def read_landing_folder(spark: SparkSession, folder: str, root: str | None = Non
     micro-batch outputs of bounded size.  ``file_path`` is made relative to ``root`` when given.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").alias("modified_ts"),
@@ -56,9 +54,13 @@ def lines_of_files(files: DataFrame, root: str | None = None) -> DataFrame:
         prefix = root.rstrip("/")
         path = F.regexp_replace(path, "^(file:)?(//)?" + _regex_escape(prefix), "")
     body = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
-    return files.select(
-        path.alias("file_path"), F.posexplode(F.split(body, "\\r?\\n")).alias("line_no", "line"), "modified_ts"
-    ).select("file_path", F.col("line_no").cast("long").alias("line_no"), "line", "modified_ts")
+    # Number the lines inside the array itself; the position travels with each line.
+    numbered = F.transform(
+        F.split(body, "\\r?\\n"), lambda line, i: F.struct(i.cast("long").alias("line_no"), line.alias("line"))
+    )
+    return files.select(path.alias("file_path"), F.inline(numbered), "modified_ts").select(
+        "file_path", "line_no", "line", "modified_ts"
+    )
 
 
 def _regex_escape(text: str) -> str:
