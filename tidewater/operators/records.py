@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import RECORD_COLUMNS
-from tidewater.session import path_exists
+from tidewater.session import path_exists, read_parquet_if_any
 
 
 def first_arrivals(events: DataFrame, record_columns: list[str] | None = None) -> DataFrame:
@@ -72,17 +72,23 @@ def source_file_audit(events: DataFrame, retry_marker: str = "/retry/") -> DataF
 BUCKET = "_key_bucket"
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, order: list[str], buckets: int | None = None) -> DataFrame:
     """One row per ``key``: the row that is largest by ``order``, then by its whole value
-    (NULL sorts lowest).  A ``max`` aggregate, so rows are combined map-side."""
+    (NULL sorts lowest).  A ``max`` aggregate, so rows are combined map-side.
+
+    With ``buckets`` (rows carrying the bucket column) the rows are first hash-partitioned by
+    bucket; the aggregation reuses that partitioning, so each bucket ends up in exactly one
+    task and is written as one file."""
     cols = rows.columns
     ranking = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     best = F.max(F.struct(*ranking, F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
+    if buckets is not None:
+        return rows.repartition(buckets, BUCKET).groupBy(BUCKET, key).agg(best).select("_best._row.*")
     return rows.groupBy(key).agg(best).select("_best._row.*")
 
 
 def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: str,
-                 order: list[str], buckets: int = 64) -> dict[str, int]:
+                 order: list[str], buckets: int | None = None) -> dict[str, int]:
     """Merge ``batch`` into the Parquet table at ``table_path`` keyed by ``key``.
 
     The table is partitioned by a hash bucket of the key.  A merge reads only the buckets the
@@ -90,30 +96,63 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
     stages the result and overwrites just those bucket partitions (dynamic partition
     overwrite), so the cost follows the batch, not the table.  Rows with a NULL key are not
     merged and are counted in the returned stats.  Merging the same batch again changes nothing.
+
+    ``buckets`` defaults to the session's shuffle partition count when the table is created;
+    later merges keep the table's recorded bucket count, so a key always maps to one bucket.
     """
+    recorded = _existing_buckets(spark, table_path)
+    if recorded is not None:
+        buckets = recorded
+    elif buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     null_keys = batch.where(F.col(key).isNull()).count()
     incoming = batch.where(F.col(key).isNotNull()).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
-    if not path_exists(spark, table_path):
-        latest_per_key(incoming, key, order).write.mode("errorifexists").partitionBy(BUCKET).parquet(table_path)
+    target = read_parquet_if_any(spark, table_path)
+    if target is None:
+        (
+            latest_per_key(incoming, key, order, buckets)
+            .write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
+        )
+        _record_buckets(spark, table_path, buckets)
         return {"null_keys": null_keys}
-    target = spark.read.schema(incoming.schema).parquet(table_path)
     touched = incoming.select(BUCKET).distinct()
     affected = target.join(touched, BUCKET, "left_semi")
-    merged = latest_per_key(affected.unionByName(incoming.select(*target.columns)), key, order)
+    merged = latest_per_key(affected.unionByName(incoming.select(*target.columns)), key, order, buckets)
     staging = f"{table_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     merged.write.partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.schema(incoming.schema).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+    staged = read_parquet_if_any(spark, staging)
+    if staged is not None:
+        (
+            staged.select(*target.columns)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(table_path)
+        )
     return {"null_keys": null_keys}
 
 
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    df = spark.read.parquet(table_path)
+def _layout_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}__layout"
+
+
+def _record_buckets(spark: SparkSession, table_path: str, buckets: int) -> None:
+    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(_layout_path(table_path))
+
+
+def _existing_buckets(spark: SparkSession, table_path: str) -> int | None:
+    if not path_exists(spark, _layout_path(table_path)):
+        return None
+    return int(spark.read.schema("buckets int").json(_layout_path(table_path)).collect()[0][0])
+
+
+def read_merged(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
+    """The merged table without its bucket column (empty with ``schema`` when nothing merged)."""
+    df = read_parquet_if_any(spark, table_path)
+    if df is None:
+        if schema is None:
+            raise FileNotFoundError(f"nothing merged at {table_path}")
+        return spark.createDataFrame([], schema)
     return df.drop(BUCKET)

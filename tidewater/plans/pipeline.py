@@ -55,29 +55,35 @@ def materialize_stage(
     upstream: DataFrame,
     rules: RuleSpec | None = None,
     skipped: Sequence[RuleCheck] = (),
+    count_rules: bool = False,
 ) -> StageResult:
     """Recompute ``stage`` from the whole ``upstream`` DataFrame and replace its table.
 
     ``upstream`` must not read the stage's own table.  The table comment is reapplied after
-    every replace, and per-rule counts are observed during the write.
+    every replace.  With ``count_rules`` the per-rule counts are observed during the write (no
+    extra pass); the counters must see every input row, so rule filters are then not pushed
+    into the upstream scan.
     """
     rs = as_rules(stage.rules if rules is None else rules)
     projected = stage.project(upstream)
-    observed, obs = observe_rules(projected, rs, f"{stage.name}-{ws.database}")
+    obs = None
+    if count_rules and rs:
+        projected, obs = observe_rules(projected, rs, f"{stage.name}-{ws.database}")
     table = ws.table(stage.name)
-    overwrite_table(apply_rules(observed, rs), table, ws.table_path(stage.name), stage.comment)
-    report = report_from_observation(ws.spark, stage.layer, rs, obs) if rs else []
+    overwrite_table(apply_rules(projected, rs), table, ws.table_path(stage.name), stage.comment)
+    report = report_from_observation(ws.spark, stage.layer, rs, obs) if obs is not None else []
     return StageResult(stage, table, rs, report, list(skipped))
 
 
-def refine_inline(ws: Workspace, bronze: DataFrame) -> list[StageResult]:
+def refine_inline(ws: Workspace, bronze: DataFrame, count_rules: bool = False) -> list[StageResult]:
     """Silver then gold with the inline rule presets."""
-    silver = materialize_stage(ws, SILVER_STAGE, bronze)
-    gold = materialize_stage(ws, GOLD_STAGE, ws.spark.table(silver.table))
+    silver = materialize_stage(ws, SILVER_STAGE, bronze, count_rules=count_rules)
+    gold = materialize_stage(ws, GOLD_STAGE, ws.spark.table(silver.table), count_rules=count_rules)
     return [silver, gold]
 
 
-def refine_stored(ws: Workspace, bronze: DataFrame, rules_table: DataFrame) -> list[StageResult]:
+def refine_stored(ws: Workspace, bronze: DataFrame, rules_table: DataFrame,
+                  count_rules: bool = False) -> list[StageResult]:
     """Silver then gold with rules read once from ``rules_table`` by each stage's tag.
 
     A stored rule row applies when its constraint is not NULL, parses, and uses only the stage's
@@ -89,7 +95,7 @@ def refine_stored(ws: Workspace, bronze: DataFrame, rules_table: DataFrame) -> l
         rows = load_rules(rules_table, stage.name)
         applicable, checks = resolve_rules(stage.project(upstream), rows, stage.name)
         skipped = [c for c in checks if not c.applicable]
-        result = materialize_stage(ws, stage, upstream, applicable, skipped)
+        result = materialize_stage(ws, stage, upstream, applicable, skipped, count_rules=count_rules)
         results.append(result)
         upstream = ws.spark.table(result.table)
     return results

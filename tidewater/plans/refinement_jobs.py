@@ -86,14 +86,14 @@ def refresh_gold_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_report_inline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed and failed rows per stage and inline rule, counted during the stage writes."""
     ws = Workspace.fresh(spark, "report")
-    results = refine_inline(ws, _events(spark, data_dir))
+    results = refine_inline(ws, _events(spark, data_dir), count_rules=True)
     return report_frame(spark, results).select("stage", "rule", "evaluated", "passed", "failed")
 
 
 def rule_report_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passed and failed rows per applicable stored rule row, counted during the stage writes."""
     ws = Workspace.fresh(spark, "report_stored")
-    results = refine_stored(ws, _events(spark, data_dir), _rules(spark, data_dir))
+    results = refine_stored(ws, _events(spark, data_dir), _rules(spark, data_dir), count_rules=True)
     tags = {"silver": SILVER_STAGE.name, "gold": GOLD_STAGE.name}
     report = report_frame(spark, results)
     tag = F.when(F.col("stage") == "silver", F.lit(tags["silver"])).otherwise(F.lit(tags["gold"]))

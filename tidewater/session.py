@@ -64,3 +64,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path`` with its partition columns, or None when the folder is
+    missing or holds no data files yet (an empty write leaves only a marker file)."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
+            return None
+        raise

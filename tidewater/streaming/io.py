@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.session import path_exists
+from tidewater.session import read_parquet_if_any
 from tidewater.sources.landing import lines_of_files
 
 
@@ -95,13 +95,14 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """Rows written by :func:`write_batch_partition`, or None when nothing is written yet."""
-    if not path_exists(spark, path):
+    """Rows written by :func:`write_batch_partition`, or None when nothing is written yet.
+    With ``schema`` the data columns are put in that order and type."""
+    df = read_parquet_if_any(spark, path)
+    if df is None:
         return None
-    reader = spark.read
     if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]))
-    return reader.parquet(path)
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(BATCH_COLUMN).cast("long"))
+    return df
 
 
 def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
