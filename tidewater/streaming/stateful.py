@@ -63,6 +63,11 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+BATCH_SPAN = T.StructType(
+    [T.StructField("min_arrival", T.TimestampType()), T.StructField("max_arrival", T.TimestampType())]
+)
+
+
 def stream_dedupe(stream: DataFrame, sink_path: str, checkpoint: str, bound_seconds: int = 3 * 3600,
                   timeout_s: float | None = None) -> StreamingQuery:
     """Append the first arrival of each record, dropping copies that arrive within
@@ -70,24 +75,36 @@ def stream_dedupe(stream: DataFrame, sink_path: str, checkpoint: str, bound_seco
 
     Per batch: copies are collapsed to their earliest arrival (an aggregation), then records
     already written with an arrival no older than the bound before this batch are removed with a
-    null-safe anti-join.  Only that recent slice of the output is consulted, so the state read
-    stays bounded by the delay, not by the table.
+    null-safe anti-join.  A small index of each written batch's arrival span (beside the sink)
+    selects the batch partitions that can hold such records, so a batch reads only the output of
+    the last ``bound_seconds``, never the whole table.
     """
     spark = stream.sparkSession
+    spans_path = sink_path.rstrip("/") + "__spans"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = records.first_arrivals(batch)
-        earliest = batch.agg(F.min("arrival_ts")).collect()[0][0]
+        span = batch.agg(F.min("arrival_ts").alias("min_arrival"), F.max("arrival_ts").alias("max_arrival"))
+        earliest = span.collect()[0]["min_arrival"]
         if earliest is None:
             return
-        written = read_batches(spark, sink_path, DEVICE_EVENTS)
+        firsts = records.first_arrivals(batch)
         fresh = firsts
-        if written is not None:
+        spans = read_batches(spark, spans_path, BATCH_SPAN)
+        if spans is not None:
             lower = F.lit(earliest) - F.expr(f"INTERVAL {bound_seconds} SECONDS")
-            recent = written.where((F.col(BATCH_COLUMN) < batch_id) & (F.col("arrival_ts") >= lower))
-            recent = recent.select(*RECORD_COLUMNS)
-            fresh = firsts.join(recent, _null_safe_match(firsts, recent, RECORD_COLUMNS), "left_anti")
+            recent_ids = [
+                r[0]
+                for r in spans.where((F.col(BATCH_COLUMN) < batch_id) & (F.col("max_arrival") >= lower))
+                .select(BATCH_COLUMN)
+                .collect()
+            ]
+            written = read_batches(spark, sink_path, DEVICE_EVENTS)
+            if recent_ids and written is not None:
+                recent = written.where(F.col(BATCH_COLUMN).isin(recent_ids) & (F.col("arrival_ts") >= lower))
+                recent = recent.select(*RECORD_COLUMNS)
+                fresh = firsts.join(recent, _null_safe_match(firsts, recent, RECORD_COLUMNS), "left_anti")
         write_batch_partition(fresh.select(*DEVICE_EVENTS.names), sink_path, batch_id)
+        write_batch_partition(span, spans_path, batch_id)
 
     return for_each_batch(stream, handle, checkpoint, timeout_s)
 
