@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 
 from tidewater.operators import layers
 from tidewater.operators.quality import (
+    RuleCheck,
     apply_rules,
     apply_rules_compound,
     apply_rules_mapped,
+    check_rule,
     checks_frame,
     load_rules,
     resolve_rules,
@@ -34,13 +36,22 @@ from tidewater.operators.refine import (
 )
 from tidewater.plans.pipeline import materialize_stage, refine_inline, refine_stored, report_frame
 from tidewater.plans.workspace import Workspace, input_table
-from tidewater.sources.tables import create_table, create_table_if_absent, overwrite_table
+from tidewater.sources.tables import (
+    create_table,
+    create_table_if_absent,
+    overwrite_table,
+    register_parquet_table,
+)
 
 log = logging.getLogger(__name__)
 
 RULES_TABLE = "quality_rules"
 
 
+def _events_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/device_events.parquet"
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_table(spark, data_dir, "device_events")
 
@@ -164,20 +175,11 @@ def _tag_datasets(events: DataFrame) -> dict[str, DataFrame]:
 def validate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored rule row checked against the dataset its tag names: can it be applied, and
     if not, why.  Only the rule rows and the datasets' schemas are inspected; no data is read."""
-    events = _events(spark, data_dir)
-    datasets = _tag_datasets(events)
-    rows = _rules(spark, data_dir).select("tag", "name", "constraint").collect()
+    datasets = _tag_datasets(_events(spark, data_dir))
     checks = []
-    from tidewater.operators.quality import RuleCheck, check_rule
-
-    for r in rows:
+    for r in _rules(spark, data_dir).select("tag", "name", "constraint").collect():
         target = datasets.get(r["tag"])
-        if target is None:
-            checks.append(RuleCheck(r["tag"], r["name"], r["constraint"], False, "tag names no known dataset"))
-            continue
-        reason = check_rule(target, r["constraint"])
-        if reason is None and r["name"] is None:
-            reason = None
+        reason = "tag names no known dataset" if target is None else check_rule(target, r["constraint"])
         checks.append(RuleCheck(r["tag"], r["name"], r["constraint"], reason is None, reason))
     return checks_frame(spark, checks)
 
@@ -186,7 +188,7 @@ def materialize_stage_with_comment(spark: SparkSession, data_dir: str) -> DataFr
     """Silver recomputed in full from a named upstream table and replaced, twice; the comment
     is set after each replace."""
     ws = Workspace.fresh(spark, "materialize")
-    overwrite_table(_events(spark, data_dir), ws.table(BRONZE_TABLE), ws.table_path(BRONZE_TABLE))
+    register_parquet_table(spark, ws.table(BRONZE_TABLE), _events_path(data_dir))
     for _ in range(2):
         result = materialize_stage(ws, SILVER_STAGE, ws.read(BRONZE_TABLE))
     return spark.table(result.table)
@@ -204,5 +206,5 @@ def events_for_country(spark: SparkSession, data_dir: str, code: str = "FR") ->
     passed as a parameter, compared exactly."""
     ws = Workspace.fresh(spark, "country")
     name = ws.table("device_events")
-    overwrite_table(_events(spark, data_dir), name, ws.table_path("device_events"))
+    register_parquet_table(spark, name, _events_path(data_dir))
     return spark.sql(f"SELECT * FROM {name} WHERE country = :code", args={"code": code})
