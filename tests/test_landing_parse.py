@@ -88,3 +88,51 @@ def test_batch_ingest_matches_plain_python(spark, data_root, folder):
     assert set(got) == set(want)
     mismatches = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
     assert not mismatches, mismatches[:3]
+
+
+def _kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def _walk(obj, prefix, out):
+    for k, v in obj.items():
+        out.append((prefix + k, _kind(v)))
+        if isinstance(v, dict):
+            _walk(v, prefix + k + ".", out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_field_path_report_matches_plain_python(spark, data_root, folder):
+    from tidewater.sources.landing import field_path_report
+
+    lines = spark.read.parquet(os.path.join(data_root, folder, "landing_lines.parquet"))
+    want = {}
+    for r in lines.dropDuplicates(["file_path", "line_no"]).collect():
+        try:
+            obj = json.loads(r["line"])
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        paths = []
+        _walk(obj, "", paths)
+        for path, kind in paths:
+            first, n, kinds = want.get(path, ((r["modified_ts"], r["file_path"]), 0, set()))
+            want[path] = (min(first, (r["modified_ts"], r["file_path"])), n + 1, kinds | {kind})
+    got = {
+        r["field_path"]: ((r["first_seen_ts"], r["first_file"]), r["lines"], set(r["types"]))
+        for r in field_path_report(lines).collect()
+    }
+    assert got == want

@@ -8,9 +8,6 @@ reports share one representation and stay distributed.
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,63 +123,62 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- field paths
 
-PATH_TYPES = T.ArrayType(
-    T.StructType([T.StructField("path", T.StringType()), T.StructField("type", T.StringType())])
-)
-
-
-def _json_type(value) -> str:
-    if value is None:
-        return "null"
-    if isinstance(value, bool):
-        return "boolean"
-    if isinstance(value, int):
-        return "integer"
-    if isinstance(value, float):
-        return "number"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, list):
-        return "array"
-    return "object"
-
-
-def _walk(obj: dict, prefix: str, out: list) -> None:
-    for key, value in obj.items():
-        path = f"{prefix}{key}"
-        out.append({"path": path, "type": _json_type(value)})
-        if isinstance(value, dict):
-            _walk(value, path + ".", out)
-
-
-@F.pandas_udf(PATH_TYPES)
-def json_field_paths(lines: pd.Series) -> pd.Series:
-    """Dotted field paths of a JSON object line with the JSON type of each value; NULL when the
-    line is not a JSON object.  Array elements are not paths.  Arrow-batched per partition."""
-    result = []
-    for text in lines:
-        try:
-            obj = json.loads(text) if text is not None else None
-        except ValueError:
-            obj = None
-        if not isinstance(obj, dict):
-            result.append(None)
-            continue
-        out: list = []
-        _walk(obj, "", out)
-        result.append(out)
-    return pd.Series(result, dtype=object)
+MAX_NESTING = 32
+
+
+def json_kind(type_text: Column) -> Column:
+    """JSON type name of a value from its VARIANT schema text: integer (a whole number written
+    without fraction or exponent), number, string, boolean, null, object or array."""
+    return (
+        F.when(type_text.startswith("OBJECT"), F.lit("object"))
+        .when(type_text.startswith("ARRAY"), F.lit("array"))
+        .when(type_text == "STRING", F.lit("string"))
+        .when(type_text == "BOOLEAN", F.lit("boolean"))
+        .when(type_text == "VOID", F.lit("null"))
+        .when(type_text.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\\(\\d+,0\\))$"), F.lit("integer"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def _members(df: DataFrame, value: str, prefix: Column | None) -> DataFrame:
+    """One row per member of the JSON object in ``value`` with its dotted path."""
+    members = F.explode(F.try_variant_get(F.col(value), "$", "map<string,variant>")).alias("_key", "_value")
+    out = df.select("file_path", "modified_ts", F.col("path").alias("_parent") if prefix is not None else F.lit(None).alias("_parent"), members)
+    path = F.col("_key") if prefix is None else F.concat(F.col("_parent"), F.lit("."), F.col("_key"))
+    return out.select("file_path", "modified_ts", path.alias("path"), F.col("_value").alias("value"))
+
+
+def field_paths(lines: DataFrame) -> DataFrame:
+    """``(file_path, modified_ts, path, kind)`` for every field of every JSON-object record.
+
+    Lines are parsed once per nesting level into Spark's VARIANT type and objects are unfolded
+    level by level with ``explode``; everything stays in the JVM.  Array elements are not
+    paths.  A small emptiness check per level decides whether a deeper level exists."""
+    parsed = records(lines).select("file_path", "modified_ts", F.try_parse_json("line").alias("value"))
+    objects = parsed.where(F.schema_of_variant("value").startswith("OBJECT"))
+    level = _members(objects, "value", None)
+    levels = [level]
+    for _ in range(MAX_NESTING):
+        nested = level.where(F.schema_of_variant("value").startswith("OBJECT"))
+        if nested.isEmpty():
+            break
+        level = _members(nested, "value", F.col("path"))
+        levels.append(level)
+    kinds = [lv.select("file_path", "modified_ts", "path", json_kind(F.schema_of_variant("value")).alias("kind")) for lv in levels]
+    out = kinds[0]
+    for k in kinds[1:]:
+        out = out.unionByName(k)
+    return out
 
 
 def field_path_report(lines: DataFrame) -> DataFrame:
     """Per field path: the earliest file holding it (by modification time, then path), that
     file's time, records holding the path (NULL values included) and the JSON types seen."""
-    recs = records(lines).where(is_json_object("line"))
-    paths = recs.select("file_path", "modified_ts", F.explode(json_field_paths("line")).alias("p"))
-    return paths.groupBy(F.col("p.path").alias("field_path")).agg(
+    paths = field_paths(lines)
+    return paths.groupBy(F.col("path").alias("field_path")).agg(
         F.min(F.struct("modified_ts", "file_path")).alias("first"),
         F.count(F.lit(1)).cast("long").alias("lines"),
-        F.array_sort(F.collect_set("p.type")).alias("types"),
+        F.array_sort(F.collect_set("kind")).alias("types"),
     ).select(
         "field_path",
         F.col("first.file_path").alias("first_file"),
