@@ -83,3 +83,12 @@ def test_daily_totals_skip_non_finite(spark):
     assert (row["expected_rows"], row["actual_rows"], row["expected_units"], row["actual_units"]) == (3, 1, 6, 2)
     assert row["expected_amount"] == 1.5 and row["actual_amount"] == 0.0
     assert not math.isnan(row["actual_amount"])
+
+
+def test_table_compared_with_itself_has_no_differences(spark, sf_small):
+    import os
+
+    events = spark.read.parquet(os.path.join(sf_small, "device_events.parquet"))
+    assert diff_exact(events, events).count() == 0
+    shuffled = events.repartition(5).sortWithinPartitions("arrival_ts")
+    assert diff_exact(events, shuffled).count() == 0

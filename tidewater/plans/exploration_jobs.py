@@ -15,22 +15,27 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_devices_by_country_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct devices per UTC day and country (HyperLogLog++)."""
     return sketches.approx_distinct_devices(_events(spark, data_dir))
 
 
 def approx_subfield2_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of ``subfield2`` per event type."""
     return sketches.approx_quantiles(_events(spark, data_dir))
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    """Devices holding at least ``support`` of all rows, found in one bounded-memory pass."""
     return sketches.heavy_hitters(_events(spark, data_dir), support)
 
 
 def sample_events_by_country(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+    """Repeatable sample of a fixed fraction of device events per country."""
     return sketches.stratified_sample(_events(spark, data_dir), fraction, seed)
 
 
 def device_mix_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Devices grouped by their mix of event types (k-means)."""
     return clusters.cluster_devices(_events(spark, data_dir), k)
 
 

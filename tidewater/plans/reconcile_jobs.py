@@ -14,6 +14,7 @@ def _pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def reconcile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct booking rows whose count differs between expected and actual."""
     e, a = _pair(spark, data_dir)
     return compare.diff_exact(e, a)
 
@@ -24,19 +25,23 @@ def _tolerant(spark: SparkSession, data_dir: str, rtol: float, atol: float) -> D
 
 
 def reconcile_tolerant(spark: SparkSession, data_dir: str, rtol: float = 1e-5, atol: float = 1e-8) -> DataFrame:
+    """Booking ids missing, extra, duplicated or changed beyond a float tolerance."""
     out = _tolerant(spark, data_dir, rtol, atol).where(F.col("status") != "equal")
     return out.select("id", "status", "expected_amount", "actual_amount", "expected_units", "actual_units")
 
 
 def reconcile_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking ids per reconciliation status, every status listed."""
     return compare.status_summary(_tolerant(spark, data_dir, 1e-5, 1e-8))
 
 
 def schema_equality_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field paths whose presence, position or type differs between the two booking tables."""
     e, a = _pair(spark, data_dir)
     return compare.schema_diff_frame(spark, e, a)
 
 
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, units and finite amounts per UTC day on both booking tables."""
     e, a = _pair(spark, data_dir)
     return compare.daily_totals(e, a)
