@@ -65,3 +65,33 @@ def test_stream_uses_the_same_rules(spark):
     spec = device_event_spec(rows=10)
     stream = spec.build_stream(spark, rows_per_second=5, exact_batches=True)
     assert stream.isStreaming and stream.columns == spec.build(spark).columns
+
+
+def test_generated_stream_runs_bounded_and_continues_ids(spark):
+    import tempfile
+
+    from tidewater.streaming.io import append_parquet
+
+    spec = device_event_spec(rows=10, partitions=2)
+    base = tempfile.mkdtemp(prefix="gen-stream-")
+    for _ in range(2):
+        append_parquet(spec.build_stream(spark, rows_per_second=25, exact_batches=True), base + "/out", base + "/ckpt")
+    out = spark.read.parquet(base + "/out")
+    ids = sorted(r["id"] for r in out.select("id").collect())
+    assert ids == list(range(len(ids))) and len(ids) >= 50
+    batch = spec.apply(spark.range(0, len(ids), 1, 3))
+    assert out.exceptAll(batch.select(*out.columns)).count() == 0
+
+
+def test_device_number_formats_back_to_the_id(spark):
+    from tidewater.operators.devices import decode_device_ids, format_device_number
+    from tidewater.schemas import DEVICE_EVENTS
+
+    df = device_event_spec(rows=300, devices=40).build(spark)
+    events = df.select(
+        *[F.col(c) if c in df.columns else F.lit(None).cast(DEVICE_EVENTS[c].dataType).alias(c) for c in DEVICE_EVENTS.names]
+    ).withColumn("device_id", F.when(F.col("id") % 7 == 0, F.upper(F.concat(F.lit(" "), "device_id"))).otherwise(F.col("device_id")))
+    decoded = decode_device_ids(events.select(*[F.col(c).cast(DEVICE_EVENTS[c].dataType) for c in DEVICE_EVENTS.names]))
+    assert decoded.where(~F.col("valid")).count() == 0
+    assert decoded.where(format_device_number("device_number") != F.col("device_id")).count() == 0
+    assert decoded.agg(F.sum("events")).collect()[0][0] == 300
