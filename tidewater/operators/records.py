@@ -21,7 +21,8 @@ def first_arrivals(events: DataFrame, record_columns: list[str] | None = None) -
     smallest ``source_file``.  Values are unchanged.
 
     A ``min`` over ``(arrival_ts, source_file)`` is an ordinary aggregate, so Spark combines
-    copies map-side before the shuffle and needs no sort.
+    copies map-side (partial aggregation) before the shuffle; being a struct, it runs as a
+    sort-based aggregate, which spills gracefully when a partition is large.
     """
     cols = record_columns or RECORD_COLUMNS
     first = F.min(F.struct("arrival_ts", "source_file")).alias("_first")
@@ -106,9 +107,10 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
     elif buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     null_keys = batch.where(F.col(key).isNull()).count()
-    incoming = batch.where(F.col(key).isNotNull()).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    )
+    # Reduce the batch to one row per key first: this aggregate combines map-side, so a key
+    # holding a large share of the batch never reaches the bucket shuffle as raw rows.
+    reduced = latest_per_key(batch.where(F.col(key).isNotNull()), key, order)
+    incoming = reduced.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     target = read_parquet_if_any(spark, table_path)
     if target is None:
         (
