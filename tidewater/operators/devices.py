@@ -18,7 +18,7 @@ from tidewater.functions.normalize import (
     strip_ws,
 )
 from tidewater.functions.timeutil import MICROS_PER_SECOND, utc_date, utc_hour
-from tidewater.session import cut_lineage
+from tidewater.session import materialize
 
 HEX_DEVICE = "^0x[0-9a-f]{13}$"
 
@@ -106,9 +106,9 @@ def device_dimension(deduped: DataFrame) -> DataFrame:
             F.max("event_ts").alias("hi"),
         )
     )
-    # The combinations are read four times below; materialise them once (reliably, so the
-    # deduplication upstream is not recomputed) instead of re-reading and re-deduplicating.
-    combos = cut_lineage(combos)
+    # The combinations are read four times below; write them once (a reliable lineage cut, so
+    # the deduplication upstream is not recomputed) instead of re-reading and re-deduplicating.
+    combos = materialize(combos, "device-combinations")
     chosen = (
         _mode(combos, "device_id", "country", "n")
         .join(_mode(combos, "device_id", "manufacturer", "n"), "device_id", "full")

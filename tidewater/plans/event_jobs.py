@@ -6,6 +6,8 @@ result as a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tidewater.functions.text import remove_extra_spaces
 from tidewater.operators import devices, profile, records, sessions
 from tidewater.plans.workspace import Workspace, input_table
 
+log = logging.getLogger(__name__)
+
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_table(spark, data_dir, "device_events")

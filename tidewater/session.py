@@ -77,3 +77,11 @@ def read_parquet_if_any(spark: SparkSession, path: str) -> DataFrame | None:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Unable to infer schema" in str(exc):
             return None
         raise
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the work root and read it back: a
+    lineage cut that survives executor loss and keeps the data columnar."""
+    path = fresh_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
