@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import RECORD_COLUMNS
@@ -106,12 +106,12 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
         buckets = recorded
     elif buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # NULL keys are counted while the batch is read for the merge, not by a separate scan.
-    nulls = Observation(f"merge-null-keys-{uuid.uuid4().hex}")
-    observed = batch.observe(nulls, F.count_if(F.col(key).isNull()).alias("null_keys"))
+    # A separate count that reads only the key column.  (Observed metrics are not used here: a
+    # small batch may run inside a broadcast, whose metrics never reach the observation.)
+    null_keys = batch.where(F.col(key).isNull()).count()
     # Reduce the batch to one row per key first: this aggregate combines map-side, so a key
     # holding a large share of the batch never reaches the bucket shuffle as raw rows.
-    reduced = latest_per_key(observed.where(F.col(key).isNotNull()), key, order)
+    reduced = latest_per_key(batch.where(F.col(key).isNotNull()), key, order)
     incoming = reduced.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     target = read_parquet_if_any(spark, table_path)
     if target is None:
@@ -120,7 +120,7 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
             .write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
         )
         _record_buckets(spark, table_path, buckets)
-        return {"null_keys": int(nulls.get["null_keys"])}
+        return {"null_keys": null_keys}
     touched = incoming.select(BUCKET).distinct()
     affected = target.join(touched, BUCKET, "left_semi")
     merged = latest_per_key(affected.unionByName(incoming.select(*target.columns)), key, order, buckets)
@@ -135,7 +135,7 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
             .partitionBy(BUCKET)
             .parquet(table_path)
         )
-    return {"null_keys": int(nulls.get["null_keys"])}
+    return {"null_keys": null_keys}
 
 
 def _layout_path(table_path: str) -> str:
