@@ -3,7 +3,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tidewater.operators import records
 from tidewater.schemas import DEVICE_EVENTS

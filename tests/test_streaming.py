@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tidewater.operators.records import first_arrivals
 from tidewater.operators.refine import SILVER_STAGE, refine_silver

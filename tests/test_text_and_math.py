@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.functions.arithmetic import power, power_sentence
 from tidewater.functions.text import collapse_whitespace, remove_extra_spaces
