@@ -157,3 +157,27 @@ def test_rule_metrics_survive_restart(spark):
     silver = df.where("id > 5").count()
     assert got[("silver", "valid_id")] == (n, silver)
     assert got[("gold", "drop_if_mexico")][0] == silver
+
+
+def test_stream_sessions_match_batch_sessions_on_time_ordered_input(spark):
+    from tidewater.functions.normalize import norm_device
+    from tidewater.operators.sessions import sessionize
+
+    # Events in event-time order, gaps of exactly and just over 30 minutes, plus a final marker
+    # an hour later that moves the watermark past every real session (made up for the test).
+    minutes = [0, 10, 40, 70, 101, 130, 200, 230]
+    rows = [
+        (i, "d1", "FR", "m", "x#1", "activation", T + dt.timedelta(minutes=m), (1, 0.5, "p"), [1], f"/f{i}",
+         T + dt.timedelta(minutes=m, seconds=5))
+        for i, m in enumerate(minutes)
+    ]
+    rows.append((99, "marker", None, None, None, None, T + dt.timedelta(hours=10), None, None, "/m", T + dt.timedelta(hours=10)))
+
+    def run(base, stream):
+        stateful.stream_device_sessions(stream, base + "/sessions", base + "/ckpt")
+
+    base, df = drive(spark, rows, run)
+    got = {tuple(r) for r in spark.read.parquet(base + "/sessions").collect()}
+    keyed = df.where("device_id = 'd1'").select(norm_device("device_id").alias("device_id"), "event_ts")
+    want = {tuple(r) for r in sessionize(keyed).select("device_id", "start_ts", "end_ts", "events").collect()}
+    assert got == want and len(want) == 3

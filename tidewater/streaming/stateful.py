@@ -45,8 +45,11 @@ def stream_windowed_counts(stream: DataFrame, sink_path: str, checkpoint: str,
     return append_parquet(windowed_country_counts(stream), sink_path, checkpoint, timeout_s=timeout_s)
 
 
-def device_sessions_stream(stream: DataFrame, gap: str = "30 minutes", delay: str = "30 minutes") -> DataFrame:
-    """Per-device sessions (``gap`` of silence closes one), emitted when the watermark passes."""
+def device_sessions_stream(stream: DataFrame, gap_seconds: int = 1800, delay: str = "30 minutes") -> DataFrame:
+    """Per-device sessions emitted once the watermark passes them.  As in the batch sessions, a
+    session breaks only where consecutive events are *more* than ``gap_seconds`` apart (the
+    session window's gap is one microsecond longer)."""
+    gap = f"{gap_seconds * 1_000_000 + 1} microseconds"
     rows = stream.where(F.col("device_id").isNotNull() & F.col("event_ts").isNotNull()).withWatermark("event_ts", delay)
     sessions = rows.groupBy(norm_device("device_id").alias("device_id"), F.session_window("event_ts", gap).alias("s")).agg(
         F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), F.count(F.lit(1)).cast("long").alias("events")
