@@ -95,9 +95,8 @@ def observe_rules(df: DataFrame, rules: RuleSpec, label: str) -> tuple[DataFrame
     return df.observe(obs, *metrics), obs
 
 
-def report_from_observation(
-    spark: SparkSession, stage: str, rules: RuleSpec, obs: Observation
-) -> list[tuple]:
+def report_from_observation(stage: str, rules: RuleSpec, obs: Observation) -> list[tuple]:
+    """``(stage, rule, constraint, evaluated, passed, failed)`` rows from filled counters."""
     values = obs.get
     evaluated = int(values["evaluated"])
     rows = []

@@ -71,7 +71,7 @@ def materialize_stage(
         projected, obs = observe_rules(projected, rs, f"{stage.name}-{ws.database}")
     table = ws.table(stage.name)
     overwrite_table(apply_rules(projected, rs), table, ws.table_path(stage.name), stage.comment)
-    report = report_from_observation(ws.spark, stage.layer, rs, obs) if obs is not None else []
+    report = report_from_observation(stage.layer, rs, obs) if obs is not None else []
     return StageResult(stage, table, rs, report, list(skipped))
 
 
