@@ -4,7 +4,8 @@ Two sets with a Jaccard similarity of at least s differ in at most a known numbe
 depends on the larger size.  Sets are dealt to bands of similar size, and each band splits the domain
 of items into more parts than two similar sets can differ in, so such sets agree in one whole part.
 Each set is signed once for each part of its own band and of the next, and only sets with a common
-signature are compared, exactly.  No similar pair is lost.
+signature are compared.  Small histograms of the sets first rule out most pairs, because two sets differ
+in no fewer items than their histograms do; the rest are compared exactly.  No similar pair is lost.
 
 Equal sets count as one node.  The nodes that share signatures are gathered around the smallest of
 them and compared there in blocks of bounded size; of the links found in a block only a spanning
@@ -101,8 +102,15 @@ class Bands:
         return np.concatenate(found)
 
 
+def sketch(items: np.ndarray) -> bytes:
+    """Histogram of the items' hashes, of about two items a bin; it can be folded to fewer bins."""
+    bits = max(6, len(items).bit_length() - 1)
+    counts = np.bincount((_mix(items) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def sign_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity: Fraction) -> DataFrame:
-    """Per text the size of its set, a hash of the whole set (``node``) and its signatures."""
+    """Per text the size of its set, a hash of the whole set (``node``), its signatures and its sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(similarity)
@@ -113,11 +121,11 @@ def sign_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity: Frac
             starts = pa.array(np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32))
             lists = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(signs)))
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(nodes, mask=np.array([not len(s) for s in sets])), lists], ["doc_id", "n_items", "node", "signatures"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(nodes, mask=np.array([not len(s) for s in sets])), lists, pa.array([sketch(s) for s in sets])], ["doc_id", "n_items", "node", "signatures", "sketch"])
 
     rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, n_items long, node long, signatures array<long>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, n_items long, node long, signatures array<long>, sketch binary")
 
 
 def _forest(a_nodes: np.ndarray, a_sets: list[np.ndarray], b_nodes: np.ndarray, b_sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
@@ -157,6 +165,37 @@ def _forest(a_nodes: np.ndarray, a_sets: list[np.ndarray], b_nodes: np.ndarray,
     return parents
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` of each hub in blocks of bounded size; every block meets every other once, and itself."""
+    sizes = members.groupBy("hub").agg(F.sum("n_items").alias("all_items"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    blocks = members.join(sizes, "hub").withColumn("blocks", F.ceil(F.col("all_items") / BLOCK_ITEMS).cast("int")).withColumn("own", own)
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
+    return blocks.withColumn("pair", F.explode(pairs)).select(*members.columns, "own", "pair.low", "pair.high")
+
+
+def _plausible(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The ``members`` of each hub whose sketches leave room for a similar set in the same hub."""
+
+    def keep(table: pa.Table) -> pa.Table:
+        sketches = [np.frombuffer(x, np.uint8) for x in table["sketch"].to_pylist()]
+        bins = min(map(len, sketches))
+        folded = np.stack([x.reshape(bins, -1).sum(1, dtype=np.int32) for x in sketches])
+        sizes, side = table["n_items"].to_numpy(), table["own"].to_numpy()
+        low, high = np.flatnonzero(side == table["low"][0].as_py()), np.flatnonzero(side == table["high"][0].as_py())
+        room = float((1 - similarity) / (1 + similarity)) + 1e-9
+        kept = np.zeros(len(sizes), bool)
+        for i in low:
+            others = high[high > i] if table["low"][0] == table["high"][0] else high
+            near = others[np.abs(folded[others] - folded[i]).sum(1) <= room * (sizes[others] + sizes[i])]
+            kept[near] = True
+            kept[i] |= len(near) > 0
+        return table.select(["doc_id", "node", "n_items", "hub"]).filter(pa.array(kept))
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return _dealt(members).groupBy("hub", "low", "high").applyInArrow(keep, f"doc_id {kind}, node long, n_items long, hub long").distinct()
+
+
 def _compare(docs: DataFrame, members: DataFrame, key: str, text: str, ngram: int, similarity: Fraction) -> DataFrame:
     """Links (a, b) between nodes that share a hub: a spanning forest of those of each pair of blocks."""
     spark = docs.sparkSession
@@ -180,14 +219,7 @@ def _compare(docs: DataFrame, members: DataFrame, key: str, text: str, ngram: in
     kind = rows.schema["doc_id"].dataType.simpleString()
     sets = rows.where("doc_id is not null").select("doc_id", "text", place.alias("slot")).mapInArrow(read, f"doc_id {kind}, items array<long>")
 
-    sizes = members.groupBy("hub").agg(F.sum("n_items").alias("all_items"))
-    blocks = F.ceil(F.col("all_items") / BLOCK_ITEMS).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "hub").withColumn("blocks", blocks).withColumn("own", own)
-    # Every block meets every other one once, and itself.
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
-    placed = dealt.select("doc_id", "node", "hub", "own", F.explode(pairs).alias("pair"))
-    grouped = placed.join(sets, "doc_id").select("hub", "pair.low", "pair.high", "own", "node", "items")
+    grouped = _dealt(members).join(sets, "doc_id").select("hub", "low", "high", "own", "node", "items")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -208,15 +240,15 @@ def similar_components(
 ) -> DataFrame:
     """Per text ``doc_id``, ``n_items`` and ``component_id``, the smallest id that links lead to."""
     signed = saved(sign_sets(docs, key, text, ngram, similarity), "signed-sets")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_items").alias("n_items"))
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_items").alias("n_items"), F.first("sketch").alias("sketch"))
     signs = signed.where("node is not null").select("node", F.explode("signatures").alias("signature"))
     hubs = signs.withColumn("hub", F.min("node").over(Window.partitionBy("signature"))).where("hub <> node")
     spokes = saved(hubs.select("node", "hub").distinct(), "spokes")
     members = spokes.unionByName(spokes.select(F.col("hub").alias("node"), "hub").distinct())
-    members = saved(members.join(nodes, "node").where("doc_id is not null"), "members")
+    members = saved(_plausible(members.join(nodes, "node").where("doc_id is not null"), similarity), "members")
     links = saved(_compare(docs, members, key, text, ngram, similarity), "similar")
     found = connected_components(links).withColumnRenamed("component", "_component")
-    labelled = nodes.join(found, "node", "left").select("node", "doc_id", F.coalesce("_component", "node").alias("class"))
+    labelled = nodes.drop("sketch").join(found, "node", "left").select("node", "doc_id", F.coalesce("_component", "node").alias("class"))
     smallest = labelled.groupBy("class").agg(F.min("doc_id").alias("component_id"))
     classes = labelled.select("node", "class").join(smallest, "class").select("node", "component_id")
     return signed.select("doc_id", "n_items", "node").join(classes, "node", "left").select(
