@@ -203,4 +203,4 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             scores.append(likely)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
 
-    return found(text)
+    return found.asNondeterministic()(text)  # else a filter on the result would label every text again

@@ -80,7 +80,7 @@ def evidence(text: Column, weights: np.ndarray) -> Column:
         odds = np.clip(_expanded(text_features(texts)) @ weights, -MOST_EVIDENCE, MOST_EVIDENCE)
         return pa.array(np.where(pc.is_null(texts).to_numpy(zero_copy_only=False), 0.0, odds))
 
-    return found(text)
+    return found.asNondeterministic()(text)  # else a filter on the result would judge every text again
 
 
 def site_rates(judged: DataFrame) -> DataFrame:

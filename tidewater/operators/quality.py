@@ -171,6 +171,7 @@ def check_rule(df: DataFrame, constraint: str | None) -> str | None:
         return "constraint is NULL"
     try:
         dtype = df.select(F.expr(constraint).alias("r")).schema["r"].dataType
+        df.where(F.expr(constraint)).schema  # an aggregate is a boolean too, but can't filter rows
     except ParseException as exc:
         return f"does not parse: {str(exc).splitlines()[0][:200]}"
     except AnalysisException as exc:
@@ -182,6 +183,25 @@ def check_rule(df: DataFrame, constraint: str | None) -> str | None:
     return None
 
 
+def rule_status(df: DataFrame | None, name: str | None, constraint: str | None, repeated: bool) -> str:
+    """The first that holds: ``unknown_tag`` (no dataset), ``null_name``, ``null_constraint``,
+    ``parse_error`` (not one valid boolean expression), ``unknown_column``, ``duplicate_name``, ``ok``."""
+    if df is None:
+        return "unknown_tag"
+    if name is None:
+        return "null_name"
+    if constraint is None:
+        return "null_constraint"
+    if check_rule(df, constraint) is not None:
+        try:
+            df.where(F.expr(constraint)).schema
+        except AnalysisException as exc:
+            if (exc.getCondition() or "").startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
+                return "unknown_column"
+        return "parse_error"
+    return "duplicate_name" if repeated else "ok"
+
+
 def load_rules(rules_table: DataFrame, tag: str) -> list[tuple[str | None, str | None]]:
     """The ``(name, constraint)`` rows of one tag, read once.  Only that tag's few rule rows
     reach the driver."""

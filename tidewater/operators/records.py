@@ -7,7 +7,6 @@ which is exactly Spark's grouping semantics, so no hashing or string encoding is
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +94,8 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
     The table is partitioned by a hash bucket of the key.  A merge reads only the buckets the
     batch touches, keeps per key the row that is largest by ``order`` (then by whole value),
     stages the result and overwrites just those bucket partitions (dynamic partition
-    overwrite), so the cost follows the batch, not the table.  Rows with a NULL key are not
+    overwrite), so the cost follows the batch, not the table.  A merge that is interrupted while it
+    overwrites is finished by the next one.  Rows with a NULL key are not
     merged and are counted in the returned stats.  Merging the same batch again changes nothing.
 
     ``buckets`` defaults to the session's shuffle partition count when the table is created;
@@ -113,29 +113,48 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
     # holding a large share of the batch never reaches the bucket shuffle as raw rows.
     reduced = latest_per_key(batch.where(F.col(key).isNotNull()), key, order)
     incoming = reduced.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    target = read_parquet_if_any(spark, table_path)
-    if target is None:
-        (
-            latest_per_key(incoming, key, order, buckets)
-            .write.mode("overwrite").partitionBy(BUCKET).parquet(table_path)
-        )
+    if recorded is None:  # before any row is written, so that no later merge can use another count
         _record_buckets(spark, table_path, buckets)
-        return {"null_keys": null_keys}
-    touched = incoming.select(BUCKET).distinct()
-    affected = target.join(touched, BUCKET, "left_semi")
-    merged = latest_per_key(affected.unionByName(incoming.select(*target.columns)), key, order, buckets)
-    staging = f"{table_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy(BUCKET).parquet(staging)
+    staging = f"{table_path.rstrip('/')}__staging"
+    if _stage_state(spark, table_path) == STAGED:  # an earlier merge was interrupted while it was applied
+        _apply_stage(spark, table_path, staging)
+    # The batch is used several times from here on, and holds a row per key at most.
+    incoming = incoming.persist()
+    try:
+        target = read_parquet_if_any(spark, table_path)
+        merged = incoming
+        if target is not None:
+            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
+            merged = target.where(F.col(BUCKET).isin(touched)).unionByName(incoming.select(*target.columns))
+        _record_stage(spark, table_path, STAGING)
+        latest_per_key(merged, key, order, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        _record_stage(spark, table_path, STAGED)
+        _apply_stage(spark, table_path, staging)
+    finally:
+        incoming.unpersist()
+    return {"null_keys": null_keys}
+
+
+STAGING, STAGED, APPLIED = "staging", "staged", "applied"
+
+
+def _apply_stage(spark: SparkSession, table_path: str, staging: str) -> None:
+    """Put the staged buckets in place of the table's.  Doing so again changes nothing, and until it is
+    recorded as done the next merge does it again, so an interrupted merge loses no row."""
     staged = read_parquet_if_any(spark, staging)
     if staged is not None:
-        (
-            staged.select(*target.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(table_path)
-        )
-    return {"null_keys": null_keys}
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path)
+    _record_stage(spark, table_path, APPLIED)
+
+
+def _record_stage(spark: SparkSession, table_path: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").json(f"{table_path.rstrip('/')}__state")
+
+
+def _stage_state(spark: SparkSession, table_path: str) -> str | None:
+    path = f"{table_path.rstrip('/')}__state"
+    rows = spark.read.schema("state string").json(path).collect() if path_exists(spark, path) else []
+    return rows[0]["state"] if rows else None
 
 
 def _layout_path(table_path: str) -> str:

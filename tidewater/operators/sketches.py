@@ -2,18 +2,16 @@
 
 * distinct devices: HyperLogLog++ (``approx_count_distinct``), a fixed-size register per group;
 * quantiles: Greenwald-Khanna style summaries (``percentile_approx``);
-* heavy hitters: a Misra-Gries summary per partition, merged by summing;
-* sampling: a seeded hash of the row decides, so the sample does not depend on partitioning.
+* heavy hitters: a frequent-items sketch (``approx_top_k``);
+* sampling: a seeded hash of each copy of a row decides, so partitioning does not matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.normalize import norm_country, norm_device, norm_event_type
 from tidewater.functions.timeutil import utc_date
@@ -39,56 +37,25 @@ def approx_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-SUMMARY = T.StructType([T.StructField("key", T.StringType()), T.StructField("count", T.LongType())])
-
-
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted exactly, folded into the counters, and when more than ``k``
-    keys are held every counter is reduced by the (k+1)-th largest value.  Counts are
-    underestimated by at most (partition rows) / (k + 1); memory stays at ``k`` counters plus
-    one batch."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["key"].dropna().value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        # The NULL key carries the partition's row count, so the total needs no second pass.
-        keys = list(counters.index.astype(str)) + [None]
-        yield pd.DataFrame({"key": keys, "count": list(counters.values.astype("int64")) + [rows]})
-
-    return summarise
-
-
-def heavy_hitters(events: DataFrame, support: float = 0.01, counters: int | None = None) -> DataFrame:
+def heavy_hitters(events: DataFrame, support: float = 0.01) -> DataFrame:
     """Devices holding at least ``support`` of the rows with a device, in one pass.
 
-    Every device with a true share of at least ``support`` is reported, none below
-    ``support / 2``; ``events_estimate`` undercounts by at most rows / ``counters``.  The per
-    partition summaries are merged by summing (the errors add up to at most rows / counters),
-    so only ``counters`` keys per partition are ever shuffled."""
-    k = counters or max(int(4 / support), 100)
+    Spark's frequent-items sketch tracks so many devices that each estimate is off by less than a
+    twentieth of ``support`` and by less than 0.05% of the rows.  Devices are reported from three
+    quarters of ``support``: every one with a true share of ``support`` is, none below half of it."""
+    tracked = max(8192, 1 << math.ceil(math.log2(80 / support)))
     keys = events.where(F.col("device_id").isNotNull()).select(norm_device("device_id").alias("key"))
-    merged = keys.mapInPandas(_misra_gries(k), SUMMARY).groupBy("key").agg(F.sum("count").alias("c")).cache()
-    total = merged.where(F.col("key").isNull()).agg(F.sum("c")).collect()[0][0] or 0
-    threshold = support * total - total / k
-    return merged.where(F.col("key").isNotNull() & (F.col("c") >= F.lit(threshold))).select(
-        F.col("key").alias("device_id"), F.col("c").cast("long").alias("events_estimate")
-    )
+    top = keys.agg(F.count("*").alias("total"), F.expr(f"approx_top_k(key, {math.ceil(2 / support)}, {tracked})").alias("top"))
+    found = top.select("total", F.explode("top").alias("one")).select("total", F.col("one.item").alias("device_id"), F.col("one.count").alias("events_estimate"))
+    return found.where(F.col("events_estimate") >= 0.75 * support * F.col("total")).select("device_id", F.col("events_estimate").cast("long").alias("events_estimate"))
 
 
 def stratified_sample(events: DataFrame, fraction: float | dict[str, float] = 0.01, seed: int = 0,
                       default_fraction: float | None = None) -> DataFrame:
     """Keep each row with the probability of its stratum (normalised country; empty and NULL
-    form one stratum).  The decision is a seeded hash of the row's values, so the same seed and
-    input give the same rows however the data is partitioned; rows are returned unchanged."""
+    form one stratum).  The decision is a seeded hash of the row's values and of its number among equal
+    rows, so each is drawn for itself, and the same seed and input give the same rows however the
+    data is partitioned; rows are returned unchanged."""
     stratum = F.coalesce(norm_country("country"), F.lit(""))
     if isinstance(fraction, dict):
         p = F.lit(default_fraction if default_fraction is not None else 0.0)
@@ -96,6 +63,9 @@ def stratified_sample(events: DataFrame, fraction: float | dict[str, float] = 0.
             p = F.when(stratum == F.lit(key), F.lit(f)).otherwise(p)
     else:
         p = F.lit(float(fraction))
-    h = F.xxhash64(F.lit(seed), stratum, *[F.col(c) for c in events.columns])
-    u = F.pmod(h, F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return events.where(u < p)
+    cols = events.columns
+    counted = events.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    draw = lambda copy: F.pmod(F.xxhash64(h, copy), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    kept = F.filter(F.sequence(F.lit(1), F.col("_copies")), lambda copy: draw(copy) < p)
+    return counted.select(*cols, F.explode(kept).alias("_copy")).select(*cols)

@@ -7,6 +7,8 @@ result as a DataFrame.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import layers
 from tidewater.operators.quality import (
-    RuleCheck,
     apply_rules,
     apply_rules_compound,
     apply_rules_mapped,
-    check_rule,
-    checks_frame,
+    rule_status,
     load_rules,
     resolve_rules,
     rules_for_tag,
@@ -172,15 +172,18 @@ def _tag_datasets(events: DataFrame) -> dict[str, DataFrame]:
 
 
 def validate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored rule row checked against the dataset its tag names: can it be applied, and
-    if not, why.  Only the rule rows and the datasets' schemas are inspected; no data is read."""
+    """Every stored rule row with a ``status`` that tells whether it can be applied to the dataset its
+    tag names.  Only the rule rows and the datasets' schemas are inspected; no data is read."""
     datasets = _tag_datasets(_events(spark, data_dir))
-    checks = []
-    for r in _rules(spark, data_dir).select("tag", "name", "constraint").collect():
-        target = datasets.get(r["tag"])
-        reason = "tag names no known dataset" if target is None else check_rule(target, r["constraint"])
-        checks.append(RuleCheck(r["tag"], r["name"], r["constraint"], reason is None, reason))
-    return checks_frame(spark, checks)
+    return validate_rules(_rules(spark, data_dir), datasets)
+
+
+def validate_rules(rules: DataFrame, datasets: dict[str, DataFrame]) -> DataFrame:
+    """Rule rows (tag, name, constraint) with the ``status`` of each."""
+    rows = [(r["tag"], r["name"], r["constraint"]) for r in rules.select("tag", "name", "constraint").collect()]
+    times = Counter((tag, name) for tag, name, _ in rows)
+    checked = [(t, n, c, rule_status(datasets.get(t), n, c, times[t, n] > 1)) for t, n, c in rows]
+    return rules.sparkSession.createDataFrame(checked, "tag string, name string, constraint string, status string")
 
 
 def materialize_stage_with_comment(spark: SparkSession, data_dir: str) -> DataFrame:

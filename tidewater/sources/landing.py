@@ -8,12 +8,16 @@ reports share one representation and stay distributed.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.text import WHITESPACE_CLASS
 from tidewater.schemas import CORRUPT_COLUMN, EVENT_RECORD
+from tidewater.session import cut_lineage
 
 LINE_COLUMNS = ["file_path", "line_no", "line", "modified_ts"]
 
@@ -77,7 +81,9 @@ def is_blank(line: Column | str = "line") -> Column:
 def is_json_object(line: Column | str = "line") -> Column:
     """TRUE when the text is one complete JSON object (not a bare value, array or fragment)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.json_object_keys(c).isNotNull() & F.regexp_replace(c, f"{WHITESPACE_CLASS}+$", "").endswith("}")
+    # As the only item of an array: text after the object, or a second object, breaks the array.
+    items = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(items) == 1) & items[0].startswith("{") & c.rlike(f"^{WHITESPACE_CLASS}*\\{{"), F.lit(False))
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -85,6 +91,29 @@ def records(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).where(~is_blank("line"))
 
 
+def _mistyped(value: Column, kind: T.DataType) -> Column:
+    """TRUE when a VARIANT holds something else than the text that a string or timestamp is written as.
+
+    ``from_json`` would turn numbers and objects into text, and numbers into epoch times."""
+    if isinstance(kind, T.StructType):
+        members = [_mistyped(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType) for f in kind.fields]
+        return reduce(operator.or_, members)
+    if isinstance(kind, (T.StringType, T.TimestampType)):
+        return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+    return F.lit(False)
+
+
+def _well_typed(parsed: Column, value: Column, kind: T.DataType) -> Column:
+    """``parsed`` with NULL wherever :func:`_mistyped` finds another JSON type."""
+    if isinstance(kind, T.StructType):
+        for f in kind.fields:
+            inner = F.try_variant_get(value, f"$.{f.name}", "variant")
+            if isinstance(f.dataType, (T.StringType, T.TimestampType)):
+                parsed = F.when(parsed.isNotNull(), parsed.withField(f.name, _well_typed(parsed[f.name], inner, f.dataType)))
+        return parsed
+    return F.when(~_mistyped(value, kind), parsed)
+
+
 def parse_records(lines: DataFrame, schema: T.StructType = EVENT_RECORD) -> DataFrame:
     """Parse each record line into the declared ``schema``.
 
@@ -94,10 +123,13 @@ def parse_records(lines: DataFrame, schema: T.StructType = EVENT_RECORD) -> Data
     """
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     parsed = F.from_json(F.col("line"), full, PARSE_OPTIONS)
-    valid = is_json_object("line")
-    fields = [F.when(valid, parsed.getField(f.name)).alias(f.name) for f in schema.fields]
-    corrupt = F.when(~valid | parsed.getField(CORRUPT_COLUMN).isNotNull(), F.col("line")).alias(CORRUPT_COLUMN)
-    return lines.select("file_path", "line_no", *fields, corrupt)
+    loose = F.from_json(F.col("line"), T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields]))
+    rows = lines.select("file_path", "line_no", "line", parsed.alias("_parsed"), loose.alias("_loose"), is_json_object("line").alias("_valid"))
+    typed = [(f, F.col("_parsed").getField(f.name), F.col("_loose").getField(f.name)) for f in schema.fields]
+    fields = [F.when(F.col("_valid"), _well_typed(value, raw, f.dataType)).alias(f.name) for f, value, raw in typed]
+    mistyped = reduce(operator.or_, [_mistyped(raw, f.dataType) for f, _, raw in typed])
+    failed = ~F.col("_valid") | F.col("_parsed").getField(CORRUPT_COLUMN).isNotNull() | mistyped
+    return rows.select("file_path", "line_no", *fields, F.when(failed, F.col("line")).alias(CORRUPT_COLUMN))
 
 
 def ingest_lines(lines: DataFrame, schema: T.StructType = EVENT_RECORD) -> DataFrame:
@@ -123,9 +155,6 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- field paths
 
-MAX_NESTING = 32
-
-
 def json_kind(type_text: Column) -> Column:
     """JSON type name of a value from its VARIANT schema text: integer (a whole number written
     without fraction or exponent), number, string, boolean, null, object or array."""
@@ -151,18 +180,15 @@ def _members(df: DataFrame, value: str, prefix: Column | None) -> DataFrame:
 def field_paths(lines: DataFrame) -> DataFrame:
     """``(file_path, modified_ts, path, kind)`` for every field of every JSON-object record.
 
-    Lines are parsed once per nesting level into Spark's VARIANT type and objects are unfolded
-    level by level with ``explode``; everything stays in the JVM.  Array elements are not
-    paths.  A small emptiness check per level decides whether a deeper level exists."""
+    Lines are parsed once into Spark's VARIANT type and objects are unfolded level by level with
+    ``explode``, however deep they go; everything stays in the JVM.  Array elements are not paths.
+    Each level is materialised, so the next one starts from it and not from the lines."""
     parsed = records(lines).select("file_path", "modified_ts", F.try_parse_json("line").alias("value"))
     objects = parsed.where(F.schema_of_variant("value").startswith("OBJECT"))
-    level = _members(objects, "value", None)
+    level = cut_lineage(_members(objects, "value", None))
     levels = [level]
-    for _ in range(MAX_NESTING):
-        nested = level.where(F.schema_of_variant("value").startswith("OBJECT"))
-        if nested.isEmpty():
-            break
-        level = _members(nested, "value", F.col("path"))
+    while not (nested := level.where(F.schema_of_variant("value").startswith("OBJECT"))).isEmpty():
+        level = cut_lineage(_members(nested, "value", F.col("path")))
         levels.append(level)
     kinds = [lv.select("file_path", "modified_ts", "path", json_kind(F.schema_of_variant("value")).alias("kind")) for lv in levels]
     out = kinds[0]
