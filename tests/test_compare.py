@@ -16,7 +16,7 @@ from tidewater.operators.compare import (
 
 
 def test_equal_tables_have_no_differences(spark):
-    a = spark.createDataFrame([("1", 1000), ("2", 3000)], "id string, amount bigint")
+    a = spark.createDataFrame([("north", 12), ("south", 7), ("south", 7)], "id string, amount bigint")
     assert diff_exact(a, a).count() == 0
 
 
@@ -30,12 +30,12 @@ def test_duplicates_nulls_nan_and_negative_zero(spark):
 
 def test_tolerance_is_pyspark_formula(spark):
     schema = "id string, amount double"
-    e = spark.createDataFrame([("1", 0.1), ("2", 3.23)], schema)
-    a = spark.createDataFrame([("1", 0.109), ("2", 3.23)], schema)
+    e = spark.createDataFrame([("near", 40.0), ("same", -6.5)], schema)
+    a = spark.createDataFrame([("near", 42.0), ("same", -6.5)], schema)
     loose = reconcile_by_key(e, a, "id", "amount", rtol=0.1).where(F.col("status") != "equal")
     assert loose.count() == 0
     strict = reconcile_by_key(e, a, "id", "amount").where(F.col("status") != "equal").collect()
-    assert [(r["id"], r["status"]) for r in strict] == [("1", "changed")]
+    assert [(r["id"], r["status"]) for r in strict] == [("near", "changed")]
 
 
 def test_statuses(spark):

@@ -7,12 +7,10 @@ from tidewater.functions.arithmetic import power, power_sentence
 from tidewater.functions.text import collapse_whitespace, remove_extra_spaces
 
 
-def test_tested_rows(spark):
-    df = spark.createDataFrame(
-        [(30, "John    D."), (25, "Alice   G."), (35, "Bob  T."), (28, "Eve   A.")], "age bigint, name string"
-    )
-    got = [r["name"] for r in remove_extra_spaces(df, "name").orderBy("age").collect()]
-    assert got == ["Alice G.", "Eve A.", "John D.", "Bob T."]
+def test_runs_of_spaces_become_one(spark):
+    df = spark.createDataFrame([(1, "harbour  light"), (2, "old   sea    wall"), (3, "pier")], "n bigint, place string")
+    got = [r["place"] for r in remove_extra_spaces(df, "place").orderBy("n").collect()]
+    assert got == ["harbour light", "old sea wall", "pier"]
 
 
 def test_edge_values(spark):

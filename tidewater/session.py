@@ -2,7 +2,8 @@
 
 Jobs never change session settings.  Output folders live under a *work root*, taken from the
 ``tidewater.root`` setting, else from the cluster's shared ``spark.checkpoint.dir``.  Only when
-neither is set (a local run or a test) does :func:`work_root` create a private folder itself.
+neither is set in a local session does :func:`work_root` create a private folder itself; on a cluster
+it fails and names the setting.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tidewater-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
