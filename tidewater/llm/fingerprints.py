@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import bounded, split_words
+from tidewater.llm.words import BATCH_BYTES, bounded, split_words
 
 #: Share of texts that a term of the lexicon stands in, at least and at most.  Since texts hold a few
 #: hundred distinct terms on average, the lower bound also bounds the lexicon: to the mean number of
@@ -32,8 +32,6 @@ LEAST_SHARE, MOST_SHARE = 0.001, 0.05
 LEAST_TERMS = 5
 SUBSETS, DENSITIES = 24, 3
 
-_GOLDEN = 0x9E3779B97F4A7C15
-
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers evenly (the finalizer of SplitMix64)."""
@@ -74,13 +72,14 @@ def fingerprint_batch(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
     owners, terms = owners[used], terms[used]
     counts = np.bincount(owners, minlength=len(texts))
     first = np.floor(np.log2(np.maximum(counts, 1))).astype(np.uint64)
-    own = _mix(hashes)[terms]
+    own, shift = _mix(hashes)[terms], np.uint64(63) - first[owners]
     found = np.zeros((len(texts), DENSITIES, SUBSETS), np.uint64)
-    for subset in range(SUBSETS):
-        draws = _mix(own + np.uint64(_GOLDEN * (subset + 1) % 2**64))
+    for subset, factor in enumerate(_mix(np.arange(1, SUBSETS + 1, dtype=np.uint64)) | np.uint64(1)):
+        draws = own * factor
+        # A term is in a subset if the first bits of its draw are zero, one more for each density.
+        within = np.flatnonzero(draws >> shift >> np.uint64(1) == 0)
         for k in range(DENSITIES):
-            density = first[owners] + np.uint64(k)
-            within = np.flatnonzero(draws >> (np.uint64(63) - density) >> np.uint64(1) == 0)
+            within = within[draws[within] >> (shift[within] - np.uint64(k)) >> np.uint64(1) == 0]
             np.add.at(found[:, k, subset], owners[within], _mix(draws[within] ^ own[within]))
     short = (_mix(found) >> np.uint64(48) | np.uint64(1)) * (found != 0)  # 0: no term of the text in the subset
     short = short.astype(">u2").reshape(len(texts), -1)
@@ -90,10 +89,10 @@ def fingerprint_batch(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
 def fingerprints(text: Column, lexicon: Broadcast) -> Column:
     """The fingerprint of each text in a column, over a broadcast lexicon."""
 
-    @F.pandas_udf("string")
-    def found(texts: pd.Series) -> pd.Series:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        return pd.Series([x for part in bounded([batch], "text") for x in fingerprint_batch(part["text"], lexicon.value)], dtype=object)
+    @F.arrow_udf("string")
+    def found(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array([x for part in bounded([batch], "text", BATCH_BYTES // 2) for x in fingerprint_batch(part["text"], lexicon.value)], pa.string())
 
     return found(text)
 
