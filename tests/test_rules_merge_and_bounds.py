@@ -9,11 +9,11 @@ from tidewater.plans.refinement_jobs import validate_rules
 
 
 def test_rule_statuses(spark):
-    data = spark.createDataFrame([(1, "DE")], "id long, country string")
+    data = spark.createDataFrame([(1, "DE", 3)], "id long, country string, dropped long").select("id", "country")
     rules = [
         ("other", "a", "id > 0", "unknown_tag"), ("events", None, "id > 0", "null_name"), ("events", "b", None, "null_constraint"),
         ("events", "c", "id >", "parse_error"), ("events", "d", "id + 1", "parse_error"), ("events", "e", "max(id) > 5", "parse_error"),
-        ("events", "f", "city = 'x'", "unknown_column"), ("events", "g", "ID > 0", "duplicate_name"), ("events", "g", "id > 1", "duplicate_name"),
+        ("events", "f", "city = 'x'", "unknown_column"), ("events", "i", "dropped = 3", "unknown_column"), ("events", "g", "ID > 0", "duplicate_name"), ("events", "g", "id > 1", "duplicate_name"),
         ("events", "h", "country is not null", "ok"),
     ]
     table = spark.createDataFrame([r[:3] for r in rules], "tag string, name string, constraint string")

@@ -194,7 +194,7 @@ def rule_status(df: DataFrame | None, name: str | None, constraint: str | None,
         return "null_constraint"
     if check_rule(df, constraint) is not None:
         try:
-            df.where(F.expr(constraint)).schema
+            df.select(F.expr(constraint)).schema  # a filter could still see columns that df has dropped
         except AnalysisException as exc:
             if (exc.getCondition() or "").startswith(("UNRESOLVED_COLUMN", "FIELD_NOT_FOUND")):
                 return "unknown_column"
