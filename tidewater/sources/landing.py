@@ -9,6 +9,7 @@ reports share one representation and stay distributed.
 from __future__ import annotations
 
 import operator
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,10 +51,7 @@ def read_landing_folder(spark: SparkSession, folder: str, root: str | None = Non
 def lines_of_files(files: DataFrame, root: str | None = None) -> DataFrame:
     """Split whole-file rows ``(file_path, modified_ts, value)`` into numbered lines.  A final
     line end does not start another line."""
-    path = F.col("file_path")
-    if root is not None:
-        prefix = root.rstrip("/")
-        path = F.regexp_replace(path, "^(file:)?(//)?" + _regex_escape(prefix), "")
+    path = plain_path(F.col("file_path"), root)
     body = F.regexp_replace(F.col("value"), "\\r?\\n$", "")
     # Number the lines inside the array itself; the position travels with each line.
     numbered = F.transform(
@@ -64,8 +62,19 @@ def lines_of_files(files: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
-def _regex_escape(text: str) -> str:
-    return "".join("\\" + ch if ch in ".^$*+?()[]{}|\\" else ch for ch in text)
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def plain_path(path: Column, root: str | None = None) -> Column:
+    """A file path as people write it, from the percent-encoded one that Spark's readers report.
+
+    With ``root`` the path starts below that folder, else it is complete."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    if root is None:
+        return decoded
+    base = re.sub(_SCHEME, "", root).rstrip("/")
+    local = F.regexp_replace(decoded, _SCHEME, "")
+    return F.when(local.startswith(base + "/"), F.substring(local, F.lit(len(base) + 1), F.length(local))).otherwise(decoded)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.json_schema import infer_and_store, load_schema
+from tidewater.sources.json_schema import infer_and_store, load_schema, store_schema
 from tidewater.sources.landing import is_blank, parse_records, read_landing_folder
 from tidewater.streaming.io import append_parquet, landing_stream
 
@@ -15,15 +15,17 @@ def bronze_schema(spark: SparkSession, landing_folder: str, schema_path: str,
                   schema: T.StructType | None = None, reinfer: bool = False,
                   root: str | None = None) -> T.StructType:
     """The record schema to ingest with: the given one, else the one stored at
-    ``schema_path``, else one inferred from the files landed so far (then stored).  With
-    ``reinfer`` a new inference replaces the stored schema, picking up fields first seen later.
+    ``schema_path``, else one inferred from the files landed so far.  A given or inferred schema
+    is stored for later runs.  With ``reinfer`` a new inference replaces the stored schema,
+    picking up fields first seen later.
     """
+    stored = None if reinfer and schema is None else load_schema(spark, schema_path)
     if schema is not None:
+        if schema != stored:
+            store_schema(spark, schema, schema_path)
         return schema
-    if not reinfer:
-        stored = load_schema(spark, schema_path)
-        if stored is not None:
-            return stored
+    if stored is not None:
+        return stored
     lines = read_landing_folder(spark, landing_folder, root)
     return infer_and_store(lines, schema_path, reinfer=True)
 

@@ -107,5 +107,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                    timeout_s: float | None = None) -> StreamingQuery:
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    """Call ``fn`` with every micro-batch and its id.  The batch is kept until ``fn`` returns, so
+    several actions on it read its source once."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return run_available(writer, timeout_s)
