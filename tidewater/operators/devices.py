@@ -72,13 +72,6 @@ def model_line_split(events: DataFrame) -> DataFrame:
     )
 
 
-def _mode(counts: DataFrame, key: str, value: str, weight: str) -> DataFrame:
-    """Most frequent ``value`` per ``key`` (ties: smallest value) from pre-counted rows."""
-    totals = counts.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.sum(weight).alias("_w"))
-    best = F.min(F.struct((-F.col("_w")).alias("k"), F.col(value).alias("v")))
-    return totals.groupBy(key).agg(best["v"].alias(value))
-
-
 def device_dimension(deduped: DataFrame) -> DataFrame:
     """One row per device from deduplicated events: most frequent normalised country,
     manufacturer and model line, activity span, events, and rows conflicting with the choice.
@@ -106,28 +99,23 @@ def device_dimension(deduped: DataFrame) -> DataFrame:
             F.max("event_ts").alias("hi"),
         )
     )
-    # The combinations are read four times below; write them once (a reliable lineage cut, so
-    # the deduplication upstream is not recomputed) instead of re-reading and re-deduplicating.
+    # Read twice below; written once, so that the deduplication upstream is not repeated.
     combos = materialize(combos, "device-combinations")
-    chosen = (
-        _mode(combos, "device_id", "country", "n")
-        .join(_mode(combos, "device_id", "manufacturer", "n"), "device_id", "full")
-        .join(_mode(combos, "device_id", "model_line", "n"), "device_id", "full")
-    )
-    c = combos.alias("c")
-    k = chosen.alias("k")
-    differs = lambda name: F.col(f"c.{name}").isNotNull() & ~F.col(f"c.{name}").eqNullSafe(F.col(f"k.{name}"))
-    conflict = differs("country") | differs("manufacturer") | differs("model_line")
-    joined = c.join(k, F.col("c.device_id") == F.col("k.device_id"), "left")
-    stats = joined.groupBy(F.col("c.device_id").alias("device_id")).agg(
-        F.min("c.lo").alias("first_event_ts"),
-        F.max("c.hi").alias("last_event_ts"),
-        F.sum("c.n").cast("long").alias("events"),
-        F.sum(F.when(conflict, F.col("c.n")).otherwise(0)).cast("long").alias("conflicts"),
-    )
-    return stats.join(chosen, "device_id", "left").select(
-        "device_id", "country", "manufacturer", "model_line", "first_event_ts", "last_event_ts", "events", "conflicts"
+    names = ("country", "manufacturer", "model_line")
+    value = F.explode(F.array(*[F.struct(F.lit(a).alias("name"), F.col(a).alias("value")) for a in names]))
+    votes = combos.select("device_id", "n", value.alias("v")).where("v.value is not null")
+    votes = votes.groupBy("device_id", "v.name", "v.value").agg(F.sum("n").alias("votes"))
+    rank = F.struct((-F.col("votes")).alias("k"), "value")  # ties: smallest value
+    chosen = votes.groupBy("device_id").agg(*[F.min(F.when(F.col("name") == a, rank))["value"].alias(f"top_{a}") for a in names])
+    differs = [F.col(a).isNotNull() & (F.col(a) != F.col(f"top_{a}")) for a in names]
+    conflicts = F.sum(F.when(differs[0] | differs[1] | differs[2], F.col("n")).otherwise(0))
+    stats = combos.join(chosen, "device_id", "left").groupBy("device_id", *[f"top_{a}" for a in names]).agg(
+        F.min("lo").alias("first_event_ts"),
+        F.max("hi").alias("last_event_ts"),
+        F.sum("n").cast("long").alias("events"),
+        conflicts.cast("long").alias("conflicts"),
     )
+    return stats.withColumnsRenamed({f"top_{a}": a for a in names})
 
 
 def events_by_country_type_day(deduped: DataFrame) -> DataFrame:

@@ -88,13 +88,13 @@ def compare_silver_presets(bronze: DataFrame, left_rules: RuleSpec, right_rules:
                            left: str = "inline_count", right: str = "stored_count") -> DataFrame:
     """Distinct silver rows whose multiplicity differs between two silver rule presets.
 
-    One scan, one aggregation keyed by the silver row (NULL equals NULL, NaN equals NaN in
-    grouping); partial aggregation collapses repeated rows before the shuffle.
+    Equal silver rows pass or fail a preset together, so only rows on which the presets disagree
+    are grouped (NULL equals NULL, NaN equals NaN) and shuffled.
     """
     staged = with_stage_columns(bronze)
     l_ok = _all(_flags(as_rules(left_rules)))
     r_ok = _all(_flags(as_rules(right_rules)))
-    counts = staged.groupBy("id", "nestedColumn", "country", "event_ts").agg(
+    counts = staged.where(l_ok != r_ok).groupBy("id", "nestedColumn", "country", "event_ts").agg(
         F.count_if(l_ok).cast("long").alias(left), F.count_if(r_ok).cast("long").alias(right)
     )
     return counts.where(F.col(left) != F.col(right))
