@@ -86,4 +86,4 @@ def test_quiz_document_flattens_to_questions_and_options(spark):
     assert [(o["position"], o["option"], o["is_answer"]) for o in options] == [(1, "loop", False), (2, "loop", False), (1, "bend", False)]
     knots = next(r for r in documents.quiz_topic_summary(qs).collect() if r["topic"] == "knots")
     assert (knots["files"], knots["questions"], knots["no_answer"], knots["answer_not_in_options"]) == (2, 4, 1, 1)
-    assert [r["file_path"] for r in documents.invalid_documents(docs).collect()] == ["/q/cut.json"]
+    assert [r["file_path"] for r in documents.nested_questions(docs).where("corrupt_record is not null").collect()] == ["/q/cut.json"]

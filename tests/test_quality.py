@@ -153,7 +153,7 @@ def test_rules_for_tag_compares_tag_as_value(spark):
 def test_stored_rules_resolution_skips_unusable_rows(spark):
     table = spark.createDataFrame(RULES, QUALITY_RULES)
     target = events(spark, [(1, "FR"), (50, "FR"), (60, "FR")]).select("id", "country")
-    applicable, checks = resolve_rules(target, load_rules(table, "t1"), "t1")
+    applicable, checks = resolve_rules(target, load_rules(table, ["t1"])["t1"], "t1")
     assert [(r.name, r.constraint) for r in applicable] == [("a", "id > 0"), ("a", "id < 100"), (None, "id <> 50")]
     reasons = {c.name: c.reason for c in checks if not c.applicable}
     assert set(reasons) == {"b", "c", "d"}

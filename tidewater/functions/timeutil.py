@@ -35,9 +35,3 @@ def truncating_div(numerator: Column, divisor: int) -> Column:
     difference below is an exact multiple of ``divisor``)."""
     n = numerator.cast("long")
     return ((n - n % F.lit(divisor)) / F.lit(divisor)).cast("long")
-
-
-def seconds_between(later: Column | str, earlier: Column | str) -> Column:
-    """Whole seconds from ``earlier`` to ``later``, truncated toward zero; may be negative."""
-    diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
-    return truncating_div(diff, MICROS_PER_SECOND)

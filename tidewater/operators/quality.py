@@ -43,12 +43,6 @@ def as_rules(rules: RuleSpec) -> list[Rule]:
     return list(rules)
 
 
-def all_true(rules: RuleSpec) -> Column:
-    """One predicate that is TRUE only when every rule is TRUE (NULL counts as failing)."""
-    cols = [F.coalesce(r.column(), F.lit(False)) for r in as_rules(rules)]
-    return reduce(lambda a, b: a & b, cols, F.lit(True))
-
-
 def apply_rules(df: DataFrame, rules: RuleSpec) -> DataFrame:
     """Keep rows for which every rule is TRUE; an empty rule set keeps every row.
 
@@ -77,13 +71,6 @@ def apply_rules_mapped(df: DataFrame, rules: RuleSpec) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, [r.column() for r in rs]))
 
 
-def rule_flags(rules: RuleSpec, prefix: str = "_rule_") -> list[Column]:
-    """One boolean column per rule: TRUE when the rule holds, FALSE when it is FALSE or NULL."""
-    return [
-        F.coalesce(r.column(), F.lit(False)).alias(f"{prefix}{i}") for i, r in enumerate(as_rules(rules))
-    ]
-
-
 def observe_rules(df: DataFrame, rules: RuleSpec, label: str) -> tuple[DataFrame, Observation]:
     """Attach counters to ``df`` that are filled in while the plan runs (for example during a
     table write): ``evaluated`` rows and ``passed_<i>`` per rule.  No extra pass over the data.
@@ -202,11 +189,11 @@ def rule_status(df: DataFrame | None, name: str | None, constraint: str | None,
     return "duplicate_name" if repeated else "ok"
 
 
-def load_rules(rules_table: DataFrame, tag: str) -> list[tuple[str | None, str | None]]:
-    """The ``(name, constraint)`` rows of one tag, read once.  Only that tag's few rule rows
-    reach the driver."""
-    rows = rules_table.where(F.col("tag") == F.lit(tag)).select("name", "constraint").collect()
-    return [(r["name"], r["constraint"]) for r in rows]
+def load_rules(rules_table: DataFrame, tags: Sequence[str]) -> dict[str, list[tuple[str | None, str | None]]]:
+    """The ``(name, constraint)`` rows of each tag.  All come from one read of the table, so an edit
+    made meanwhile reaches every tag or none; only these tags' few rule rows reach the driver."""
+    rows = rules_table.where(F.col("tag").isin(*tags)).select("tag", "name", "constraint").collect()
+    return {tag: [(r["name"], r["constraint"]) for r in rows if r["tag"] == tag] for tag in tags}
 
 
 def resolve_rules(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+from tidewater.sources.tables import overwrite_table, table_comment
+
 
 class ConflictingEditsError(ValueError):
     """Two edits name the same (tag, name)."""
@@ -36,3 +39,11 @@ def merge_rule_edits(target: DataFrame, edits: DataFrame) -> DataFrame:
     )
     upserts = usable.where(F.col("op") == "upsert").select("tag", "name", "constraint")
     return untouched.select("tag", "name", "constraint").unionByName(upserts)
+
+
+def save_rule_edits(spark: SparkSession, table: str, edits: DataFrame) -> None:
+    """Apply ``edits`` to the stored rules table ``table``, so that the next refresh uses them.
+
+    The merged rows are written elsewhere first: conflicting edits leave the table as it was."""
+    merged = materialize(merge_rule_edits(spark.table(table), edits), "quality-rules")
+    overwrite_table(merged, table, comment=table_comment(spark, table))

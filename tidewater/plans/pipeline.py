@@ -84,16 +84,17 @@ def refine_inline(ws: Workspace, bronze: DataFrame, count_rules: bool = False) -
 
 def refine_stored(ws: Workspace, bronze: DataFrame, rules_table: DataFrame,
                   count_rules: bool = False) -> list[StageResult]:
-    """Silver then gold with rules read once from ``rules_table`` by each stage's tag.
+    """Silver then gold with each stage's rules, read once for the run from ``rules_table``.
 
     A stored rule row applies when its constraint is not NULL, parses, and uses only the stage's
     columns; other rows are skipped and reported.
     """
     results = []
     upstream = bronze
-    for stage in (SILVER_STAGE, GOLD_STAGE):
-        rows = load_rules(rules_table, stage.name)
-        applicable, checks = resolve_rules(stage.project(upstream), rows, stage.name)
+    stages = (SILVER_STAGE, GOLD_STAGE)
+    stored = load_rules(rules_table, [stage.name for stage in stages])
+    for stage in stages:
+        applicable, checks = resolve_rules(stage.project(upstream), stored[stage.name], stage.name)
         skipped = [c for c in checks if not c.applicable]
         result = materialize_stage(ws, stage, upstream, applicable, skipped, count_rules=count_rules)
         results.append(result)

@@ -34,7 +34,7 @@ from tidewater.operators.refine import (
     project_silver,
 )
 from tidewater.plans.pipeline import materialize_stage, refine_inline, refine_stored, report_frame
-from tidewater.plans.workspace import Workspace, input_table
+from tidewater.plans.workspace import Workspace, destination, input_table
 from tidewater.sources.tables import (
     create_table,
     create_table_if_absent,
@@ -61,11 +61,10 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_presets(events: DataFrame, rules_table: DataFrame):
     """Applicable stored rules for silver and gold, resolved against each stage's columns."""
-    silver_rows = load_rules(rules_table, SILVER_STAGE.name)
-    gold_rows = load_rules(rules_table, GOLD_STAGE.name)
+    stored = load_rules(rules_table, [SILVER_STAGE.name, GOLD_STAGE.name])
     silver_cols = project_silver(events)
-    s_rules, s_checks = resolve_rules(silver_cols, silver_rows, SILVER_STAGE.name)
-    g_rules, g_checks = resolve_rules(project_gold(silver_cols), gold_rows, GOLD_STAGE.name)
+    s_rules, s_checks = resolve_rules(silver_cols, stored[SILVER_STAGE.name], SILVER_STAGE.name)
+    g_rules, g_checks = resolve_rules(project_gold(silver_cols), stored[GOLD_STAGE.name], GOLD_STAGE.name)
     return s_rules, g_rules, s_checks + g_checks
 
 
@@ -152,12 +151,12 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def seed_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a rules table from the given rule rows once; an existing table is left untouched."""
-    ws = Workspace.fresh(spark, "seed")
-    rows = _rules(spark, data_dir)
-    create_table_if_absent(rows, ws.table(RULES_TABLE), ws.table_path(RULES_TABLE))
-    return ws.read(RULES_TABLE)
+def seed_quality_rules(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Seed the rules table that ``table`` names from the given rule rows once; an existing table is
+    left untouched."""
+    name, path = destination(spark, "seed", RULES_TABLE, table)
+    create_table_if_absent(_rules(spark, data_dir), name, path)
+    return spark.table(name)
 
 
 def rules_for_tag_job(spark: SparkSession, data_dir: str, tag: str = SILVER_STAGE.name) -> DataFrame:
@@ -196,11 +195,11 @@ def materialize_stage_with_comment(spark: SparkSession, data_dir: str) -> DataFr
     return spark.table(result.table)
 
 
-def create_table_fail_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_table_fail_if_exists(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Create a named table from device events; fails, touching nothing, if the name is taken."""
-    ws = Workspace.fresh(spark, "create")
-    create_table(_events(spark, data_dir), ws.table("device_events"), ws.table_path("device_events"))
-    return ws.read("device_events")
+    name, path = destination(spark, "create", "device_events", table)
+    create_table(_events(spark, data_dir), name, path)
+    return spark.table(name)
 
 
 def events_for_country(spark: SparkSession, data_dir: str, code: str = "FR") -> DataFrame:

@@ -38,6 +38,15 @@ class Workspace:
         return self.spark.table(self.table(name))
 
 
+def destination(spark: SparkSession, label: str, name: str, table: str | None) -> tuple[str, str | None]:
+    """Name and folder of a job's result: the ``table`` that the caller names, which lasts between
+    runs and lies in the catalog's own storage, or else ``name`` in a fresh workspace."""
+    if table is not None:
+        return table, None
+    ws = Workspace.fresh(spark, label)
+    return ws.table(name), ws.table_path(name)
+
+
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw input table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -42,11 +42,3 @@ def file_row_counts(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .groupBy(F.col("_metadata.file_path").alias("file"))
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
     )
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Spark's JSON-lines reader over a folder, inferring the schema unless one is given."""
-    reader = spark.read.options(**JSON_OPTIONS)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
