@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from tidewater.plans import event_jobs, exploration_jobs, landing_jobs, reconcile_jobs, refinement_jobs
+from tidewater.plans import event_jobs, exploration_jobs, folder_jobs, landing_jobs, reconcile_jobs, refinement_jobs
 
-MODULES = [refinement_jobs, event_jobs, landing_jobs, reconcile_jobs, exploration_jobs]
+MODULES = [refinement_jobs, event_jobs, landing_jobs, folder_jobs, reconcile_jobs, exploration_jobs]
 
 
 def jobs() -> dict:
