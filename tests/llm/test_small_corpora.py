@@ -127,6 +127,17 @@ def test_licenses(spark, none):
     assert licenses.license_report(licenses.scan_licenses(none)).count() == 0
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notices = {label: notice for label, notice, _ in licenses.NOTICES}
+    everything = " x ".join(notice for _, notice, _ in licenses.NOTICES)
+    # Common words make the longer notices' words the rarest of each text.
+    plain = [(i, "released under the license licensed apache version 2 0 mit") for i in range(10, 20)]
+    texts = [(1, f"{licenses.NOTICES[6][1]} {notices['apache-2.0']}"), (2, f"{notices['bsd']} released under the mit license"), (3, everything), *plain]
+    scanned = licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).where("doc_id < 10").collect()
+    found = {r["doc_id"]: sorted(n["label"] for n in r["notices"]) for r in scanned}
+    assert found == {1: ["apache-2.0", "mit"], 2: ["bsd", "mit"], 3: sorted(label for label, _, _ in licenses.NOTICES)}
+
+
 def test_languages_word_by_word(docs, none):
     model = languages.fit_languages(docs)
     found = {r["doc_id"]: r for r in languages.identify_languages(docs, model).collect()}

@@ -1,8 +1,9 @@
 """License notices in texts, found through a positional index of rare license words.
 
-Notices of known licenses are indexed by word and position.  The license words of a text that are
-rarest in the corpus vote for the places where a notice would have to start, and a place counts when
-most of the notice's indexed words stand where they should and its key phrase is complete.  A few
+Notices of known licenses are indexed by word and position.  Of each notice's words that a text has,
+those rarest in the corpus vote for the places where the notice would have to start, and a place counts
+when most of the notice's indexed words stand where they should and its key phrase is complete.  Every
+notice has its own voters, so a text's other notices and words never take them away.  A few
 short phrases are also labelled wherever they stand.  Everything runs as Spark expressions.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, after A-Z became a-z.
@@ -37,7 +38,7 @@ NOTICES = (
 #: Words of notices that are too common anywhere to be indexed.
 COMMON = frozenset("a and any are as can in is it of or that the this to you with".split())
 
-#: How many distinct license words of a text, the rarest ones, look up notices.
+#: How many distinct words of a notice, the rarest ones that the text has, look it up.
 RAREST = 12
 #: How many of these words must agree on where a notice starts.
 VOTES = 3
@@ -87,12 +88,18 @@ def phrase_places(hits: Column, phrase: str) -> Column:
     return F.array_compact(F.transform(hits, place))
 
 
+def rarest_held(words: Column, order: list[str], notice: str, rarest: int) -> Column:
+    """The notice's indexed words that are among ``words``, at most ``rarest`` of them, in ``order``."""
+    indexed = {w for w, _ in postings(notice)}
+    return F.slice(F.filter(F.array(*[F.lit(w) for w in order if w in indexed]), lambda w: F.array_contains(words, w)), 1, rarest)
+
+
 def notice_places(hits: Column, rare: Column, label: str, notice: str, phrase: str, least_share: float) -> Column:
     """Where one notice stands: voted for by the words in ``rare``, verified with all indexed words."""
     indexed = postings(notice)
     begins = next(i for i in range(len(notice)) if notice.split()[i:][: len(phrase.split())] == phrase.split())
-    vote = lambda hit: F.array_compact(F.array(*[F.when((hit.word == w) & F.array_contains(rare, w), hit.at - i) for w, i in indexed]))
-    votes = F.array_sort(F.flatten(F.transform(hits, vote)))
+    vote = lambda hit: F.array_compact(F.array(*[F.when(hit.word == w, hit.at - i) for w, i in indexed]))
+    votes = _let(rare, lambda held: F.array_sort(F.flatten(F.transform(F.filter(hits, lambda hit: F.array_contains(held, hit.word)), vote))))
     agreed = _let(votes, lambda vs: F.array_distinct(F.filter(vs, lambda v, i: F.coalesce(F.get(vs, i + VOTES - 1) == v, F.lit(False)))))
 
     def verify(start: Column) -> Column:
@@ -118,10 +125,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", rare
         F.when(holds(p), labelled(phrase_places(F.col("hits"), p), label)).otherwise(none)
         for p, label in PHRASES.items()
     ]
-    notices = [F.when(holds(phrase), notice_places(F.col("hits"), F.col("rare"), label, notice, phrase, least_share)).otherwise(none) for label, notice, phrase in NOTICES]
-    own = F.slice(F.filter(F.array(*map(F.lit, order)), lambda w: F.array_contains("words", w)), 1, rarest)
+    notices = [
+        F.when(holds(phrase), notice_places(F.col("hits"), rarest_held(F.col("words"), order, notice, rarest), label, notice, phrase, least_share)).otherwise(none)
+        for label, notice, phrase in NOTICES
+    ]
     return (
-        found.withColumn("words", F.array_distinct("hits.word")).withColumn("rare", own)
+        found.withColumn("words", F.array_distinct("hits.word"))
         .select("doc_id", "n_words", F.concat(*phrases).alias("phrases"), F.concat(*notices).alias("notices"))
     )
 
