@@ -6,6 +6,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,16 @@ def test_languages_word_by_word(docs, none):
     assert languages.identify_languages(none, languages.fit_languages(none)).count() == 0
 
 
+def test_copies_and_large_languages_leave_room_for_small_ones(spark):
+    rng = random.Random(2)
+    german = [text(rng, "de", 30) for _ in range(5)]
+    english = [text(rng, "en", 30) for _ in range(300)]
+    labelled = [*[(t, "de") for t in german], *[(t, "en") for t in english], *[(t, "en") for t in english[:40] for _ in range(50)]]
+    model = languages.fit_languages(spark.createDataFrame(labelled, "text string, lang string"), most=20)
+    names, *_ = languages.label_texts(model, pa.array([text(rng, "de", 30), text(rng, "en", 30)]))
+    assert model.languages == ["de", "en"] and names == ["de", "en"]
+
+
 def test_forward_backward_equals_all_paths():
     rng = np.random.default_rng(0)
     scores, steps = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))

@@ -6,7 +6,8 @@ seldom the language changes from one word to the next.  Forward-backward gives e
 text its probabilities, so texts that switch languages are labelled too; the text's language is the
 one that most of its words most likely have.
 
-The model is fitted on a bounded sample of labelled texts and applied to all texts.
+The model is fitted on a bounded sample of distinct texts of every language, so that neither copies
+nor large languages crowd out a small one, and applied to all texts.
 
 Edge cases: a text that is null or has no letter is ``und`` with score 0.  Texts without a language
 are never learned from; if none is labelled, every text is ``und``.  Repeated rows are labelled
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.words import Words, bounded, split_words
 
-#: Labelled texts that a model is fitted on at most, chosen by a hash of the text.
-SAMPLE_TEXTS = 400
+#: Distinct texts of each language that a model is fitted on, about, chosen by a hash of the text.
+TEXTS_PER_LANGUAGE = 100
 #: Buckets that hashed features share.
 BUCKETS = 1 << 17
 NGRAMS = (2, 3, 4)
@@ -147,11 +148,14 @@ def fit(texts: pa.Array, languages: list[str], passes: int = 4, seed: int = 0, r
     return model
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int = SAMPLE_TEXTS) -> LanguageModel:
-    """A model from at most ``most`` of the labelled texts; where there are more, a hash chooses."""
+def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """A model from the distinct texts of each language, or of about ``most`` where it has more."""
     known = labelled.where(labelled[lang].isNotNull() & labelled[text].isNotNull())
-    rows = known.select(known[text].alias("text"), known[lang].alias("lang"))
-    chosen = rows.orderBy(F.xxhash64("text"), "text", "lang").limit(most).toArrow()
+    rows = known.select(known[text].alias("text"), known[lang].alias("lang"), F.xxhash64(known[text]).alias("hash"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").agg(F.count("*").alias("n_texts"))
+    place = F.col("hash") / 2.0**64 + 0.5  # evenly spread from 0 to 1
+    chosen = rows.join(F.broadcast(sizes), "lang").where(place * F.col("n_texts") <= most).select("hash", "text", "lang").distinct().toArrow()
+    chosen = chosen.sort_by([(c, "ascending") for c in chosen.column_names])
     return fit(chosen["text"].combine_chunks().cast(pa.string()), chosen["lang"].to_pylist())
 
 
