@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from tidewater.llm import languages, mixing, pieces, quality_classifier, similarity_join
 from tidewater.llm.storage import saved
 
-#: Mean probability of a text's language below which the text is in none.
-LEAST_LANGUAGE = 0.5
+#: Mean probability of the words' likeliest languages below which a text is in none.  A text in several
+#: languages has no large share of any, but each of its words is surely in one.
+LEAST_CERTAINTY = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sets ``lang`` to the language found in the text; texts in no language go."""
     model = languages.fit_languages(docs)
     found = docs.withColumn("_found", languages.language_of(docs["text"], model))
-    kept = found.where((F.col("_found.lang") != languages.UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE))
+    kept = found.where((F.col("_found.lang") != languages.UNDETERMINED) & (F.col("_found.certainty") >= LEAST_CERTAINTY))
     return kept.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
 
 

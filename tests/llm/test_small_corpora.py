@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import chat, fingerprints, languages, licenses, mixing, pieces, quality_classifier, quality_rules, scoring, similarity_join
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, row string"
@@ -161,6 +162,16 @@ def test_copies_and_large_languages_leave_room_for_small_ones(spark):
     assert model.languages == ["de", "en"] and names == ["de", "en"]
 
 
+def test_texts_in_three_languages_stay(spark, monkeypatch):
+    # Made-up words of three languages.
+    monkeypatch.setitem(WORDS, "fi", "joki kivi valo että hyvä yö kuu mutta".split())
+    rng = random.Random(3)
+    rows = [(i, text(rng, lang, 40), lang) for i, lang in enumerate(["en", "de", "fi"] * 20)]
+    rows.append((99, " ".join(text(rng, lang, n) for lang, n in (("en", 45), ("de", 35), ("fi", 20))), None))
+    kept = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {i: lang or "en" for i, _, lang in rows}
+
+
 def test_forward_backward_equals_all_paths():
     rng = np.random.default_rng(0)
     scores, steps = rng.normal(size=(7, 3)), rng.normal(size=(3, 3))

@@ -159,10 +159,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     return fit(chosen["text"].combine_chunks().cast(pa.string()), chosen["lang"].to_pylist())
 
 
-def label_texts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Per text its language, the mean probability of it, and the words of each language."""
+def label_texts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """Per text its language, the mean probability of it, the words of each language, and how surely the
+    words are labelled: the mean probability of each word's own likeliest language."""
     words = split_words(texts)
-    shares = np.zeros((len(texts), len(model.languages)))
+    shares, sure = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
     lettered = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False) if len(words.vocabulary) else np.zeros(0, bool)
     if lettered.any() and model.languages:
         scores = word_scores(model.weights, *features(words.vocabulary))
@@ -173,10 +174,11 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.nd
         owners = words.owners()[real]
         for k in range(len(model.languages)):
             shares[:, k] = np.bincount(owners, likely[:, k], len(texts))
+        sure = np.bincount(owners, likely.max(1), len(texts))
     total = shares.sum(1)
     best = shares.argmax(1) if model.languages else np.zeros(len(texts), int)
     names = [model.languages[b] if t > 0 else UNDETERMINED for b, t in zip(best, total, strict=True)]
-    return names, shares.max(1, initial=0) / np.maximum(total, 1e-9), shares
+    return names, shares.max(1, initial=0) / np.maximum(total, 1e-9), shares, sure / np.maximum(total, 1e-9)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: Column | str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: Column | str
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
-            names, score, shares = label_texts(shared.value, batch["text"])
+            names, score, shares, _ = label_texts(shared.value, batch["text"])
             counts = [[(n, float(x)) for n, x in zip(shared.value.languages, row, strict=True) if x >= 0.5] for row in shares]
             columns = [batch["doc_id"], pa.array(names), pa.array(np.minimum(score, 1.0)), pa.array(counts, pa.map_(pa.string(), pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "lang_words"])
@@ -196,15 +198,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: Column | str
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """The language of each text in a column and its score, as a struct (lang, score)."""
+    """The language of each text in a column, and how surely its words are labelled, as a struct (lang, certainty)."""
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, certainty double")
     def found(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, certainties = [], []
         for part in bounded([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
-            some, likely, _ = label_texts(model, part["text"])
+            some, _, _, sure = label_texts(model, part["text"])
             names += some
-            scores.append(likely)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))], ["lang", "score"])
+            certainties.append(sure)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *certainties]))], ["lang", "certainty"])
 
     return found.asNondeterministic()(text)  # else a filter on the result would label every text again
