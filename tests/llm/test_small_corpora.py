@@ -208,6 +208,17 @@ def test_scores_add_up_and_prefer_the_language(docs, none, rows):
     assert len(found) == len(rows) and scoring.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_mixing_weights_follow_all_words(spark):
+    rng = random.Random(6)
+    tokens = [("".join(rng.choice("abcdefgh") for _ in range(5)), 1, rng.randint(1, 50)) for _ in range(500)]
+    learned = spark.createDataFrame(tokens, "word string, group long, times long").repartition(4)
+    model = scoring.fit_bits(learned)
+    every = [pa.array([t[0] for t in tokens]), *(np.array([t[i] for t in tokens]) for i in (1, 2))]
+    even = np.full(model.weights.shape, 1 / len(scoring.CONTEXTS))
+    before, after = (scoring.weight_slopes(model, w, *every)[:, : len(scoring.CONTEXTS)] for w in (even, model.weights))
+    assert np.abs(after).sum() < np.abs(before).sum() / 10
+
+
 def test_sparse_sites_lean_on_their_host(spark, none):
     groups = [("big", "a", 3.0)] * 50 + [("big", "b", -3.0)] + [("bad", "a", -3.0)] * 50 + [(None, None, 3.0)]
     rates = {(r["host"], r["path"]): r for r in quality_classifier.site_rates(spark.createDataFrame(groups, "host string, path string, odds double")).collect()}

@@ -3,8 +3,8 @@
 Words are predicted bit by bit.  Several predictors each look up a hashed context (the last bytes of
 the word, or all of it so far) in tables of bit counts gathered from the whole training corpus.  Their
 predictions are mixed in the logistic domain by weights that a gate selects: it tells how much the
-longest contexts have been seen.  The weights are learned online, each bit predicted without its own
-occurrence.  Inside a text the model adapts: words that the text has used become likelier in it.
+longest contexts have been seen.  The weights are learned from all training words, each bit predicted
+without its own occurrence.  Inside a text the model adapts: words that the text has used become likelier in it.
 
 Texts come in groups, such as languages, that have words of their own.  The short contexts and the
 beginning of the word are therefore looked up within the text's group, and telling the group is part
@@ -46,8 +46,8 @@ ADAPTATION = 300.0
 #: many of the other long contexts were.
 GATES = 64
 END = "\n"
-#: Distinct words, chosen by a hash, that the mixing weights are learned from at most.
-WEIGHING_WORDS = 100_000
+#: Passes over all distinct training words that the mixing weights are learned in.
+WEIGHING_PASSES = 3
 _STEP_BYTES = 1 << 14
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -130,18 +130,44 @@ def _stretched(counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None = N
     return np.log((ones + 0.02) / (zeros + 0.02)), known * 4 + deepest
 
 
-def learn_weights(model: BitModel, words: pa.Array, groups: np.ndarray, times: np.ndarray, rate: float = 0.1) -> np.ndarray:
-    """One online pass over the words: after each step the weights follow its prediction errors."""
-    weights, squares = model.weights.copy(), np.full(model.weights.shape, 1e-4)
+def weight_slopes(model: BitModel, weights: np.ndarray, words: pa.Array, groups: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Per gate the slope of the words' log probability by each weight, then its curvature by each two."""
+    n = len(CONTEXTS)
+    found = np.zeros((GATES, n + n * n))
     for part, letters, lengths in _steps(words):
         slots, bits = bit_slots(letters, lengths, groups[part], model.owners)
         stretched, gates = _stretched(model.counts, slots, bits)
-        error = bits - 1 / (1 + np.exp(-np.clip((weights[gates].T * stretched).sum(0), -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip((weights[gates].T * stretched).sum(0), -30, 30)))
         often = np.repeat(np.repeat(times[part], lengths), 8).astype(float)
-        total = np.maximum(np.bincount(gates, often, len(weights)), 1)
-        slope = np.stack([np.bincount(gates, often * error * s, len(weights)) / total for s in stretched], 1)
-        squares += slope**2
-        weights += rate * slope / np.sqrt(squares)
+        by_gate = lambda values: np.bincount(gates, values, GATES)
+        error, spread = often * (bits - chance), often * chance * (1 - chance)
+        for i in range(n):
+            found[:, i] += by_gate(error * stretched[i])
+            for k in range(i, n):
+                both = by_gate(spread * stretched[i] * stretched[k])
+                found[:, n + i * n + k] += both
+                found[:, n + k * n + i] += both if k > i else 0
+    return found
+
+
+def learn_weights(model: BitModel, learned: DataFrame, passes: int = WEIGHING_PASSES) -> np.ndarray:
+    """Mixing weights by Newton's method: tasks sum slopes over all words, and each pass moves the weights."""
+    shared, weights, n = learned.sparkSession.sparkContext.broadcast(model), model.weights, len(CONTEXTS)
+    for _ in range(passes):
+
+        def slopes(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(GATES * (n + n * n))
+            for batch in batches:
+                total += weight_slopes(shared.value, weights, batch["word"], batch["group"].to_numpy(), batch["times"].to_numpy()).ravel()
+            some = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["cell", "value"])
+
+        summed = np.zeros(GATES * (n + n * n))
+        for row in learned.mapInArrow(slopes, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():  # one row for each cell
+            summed[row["cell"]] = row["value"]
+        slope, curve = np.split(summed.reshape(GATES, -1), [n], axis=1)
+        # Weights of gates that few bits pass stay close to where they began.
+        weights = weights + np.linalg.solve(curve.reshape(GATES, n, n) + np.eye(n), (slope - (weights - model.weights))[:, :, None])[:, :, 0]
     return weights
 
 
@@ -187,7 +213,7 @@ def count_tokens(rows: DataFrame) -> DataFrame:
 
 
 def fit_bits(tokens: DataFrame) -> BitModel:
-    """Bit counts over all training tokens, and mixing weights learned from a bounded sample of them."""
+    """Bit counts and mixing weights, both from all training tokens."""
     spark, learned = tokens.sparkSession, tokens.where("times > 0").select("word", "group", "times")
     frequent = learned.orderBy(F.col("times").desc(), "word", "group").limit(OWNING_WORDS).toArrow()[::-1].combine_chunks()
     owners = own_slots(frequent["word"].combine_chunks().cast(pa.string()), frequent["group"].to_numpy())
@@ -210,9 +236,7 @@ def fit_bits(tokens: DataFrame) -> BitModel:
     counts = np.zeros((int(FIRST_SLOTS[-1]) + 1, 2), np.float32)
     counts[found["slot"].to_numpy(), 0], counts[found["slot"].to_numpy(), 1] = found["zeros"].to_numpy(), found["ones"].to_numpy()
     even = BitModel(owners, counts, np.full((GATES, len(CONTEXTS)), 1 / len(CONTEXTS)))
-    sample = learned.orderBy(F.xxhash64("word", "group"), "word", "group").limit(WEIGHING_WORDS).toArrow()
-    words = sample["word"].combine_chunks().cast(pa.string())
-    return BitModel(owners, counts, learn_weights(even, words, sample["group"].to_numpy(), sample["times"].to_numpy()))
+    return BitModel(owners, counts, learn_weights(even, learned))
 
 
 def _adapted(prior: np.ndarray, times: np.ndarray) -> np.ndarray:
