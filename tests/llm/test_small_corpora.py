@@ -219,6 +219,14 @@ def test_mixing_weights_follow_all_words(spark):
     assert np.abs(after).sum() < np.abs(before).sum() / 10
 
 
+def test_own_counts_make_words_likelier(spark):
+    # The spelling says the same of all these tokens.
+    tokens = [(1, i, own, own, -9.0, 0.0) for i, own in enumerate([0, 1, 10, 1000])] + [(2, 9, 0, 0, -9.0, 0.0), (1, 10, 0, 0, -5000.0, 0.0)]
+    rated = scoring.mix_shares(spark.createDataFrame(tokens, "group long, key long, own long, times long, chance double, told double"))
+    found = {r["key"]: r["chance"] for r in rated.collect()}
+    assert found[10] < found[0] < found[1] < found[2] < found[3] < 0 and found[9] == -9 and found[10] > -5010
+
+
 def test_sparse_sites_lean_on_their_host(spark, none):
     groups = [("big", "a", 3.0)] * 50 + [("big", "b", -3.0)] + [("bad", "a", -3.0)] * 50 + [(None, None, 3.0)]
     rates = {(r["host"], r["path"]): r for r in quality_classifier.site_rates(spark.createDataFrame(groups, "host string, path string, odds double")).collect()}

@@ -4,7 +4,9 @@ Words are predicted bit by bit.  Several predictors each look up a hashed contex
 the word, or all of it so far) in tables of bit counts gathered from the whole training corpus.  Their
 predictions are mixed in the logistic domain by weights that a gate selects: it tells how much the
 longest contexts have been seen.  The weights are learned from all training words, each bit predicted
-without its own occurrence.  Inside a text the model adapts: words that the text has used become likelier in it.
+without its own occurrence.  A word's share of all training words is mixed in, so what is known of each
+word grows with the corpus; the bits alone speak for new words.  Inside a text the model adapts: words
+that the text has used become likelier in it.
 
 Texts come in groups, such as languages, that have words of their own.  The short contexts and the
 beginning of the word are therefore looked up within the text's group, and telling the group is part
@@ -17,7 +19,7 @@ all every bit is even.  Repeated rows are scored each; an empty table gives an e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,6 +50,8 @@ GATES = 64
 END = "\n"
 #: Passes over all distinct training words that the mixing weights are learned in.
 WEIGHING_PASSES = 3
+#: Shares that the spelling of words can have beside their own counts.
+SPELLING_SHARES = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
 _STEP_BYTES = 1 << 14
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -239,6 +243,30 @@ def fit_bits(tokens: DataFrame) -> BitModel:
     return BitModel(owners, counts, learn_weights(even, learned))
 
 
+def _log_sum(count: Column, weight: Column | float, chance: Column) -> Column:
+    """log(count + weight * exp(chance)), also where the chance is too small for a number."""
+    weight = F.lit(weight) if isinstance(weight, float) else weight
+    return F.when(count > 0, F.log(count + weight * F.exp(chance))).otherwise(F.log(weight) + chance)
+
+
+def _likeliest(rows: DataFrame, times: str, options: tuple[float, ...], chance: Callable[[float], Column]) -> float:
+    """The option under which all training tokens are likeliest."""
+    sums = rows.where(F.col(times) > 0).agg(*[F.sum(F.col(times) * chance(x)) for x in options]).first()
+    return max(zip(options, sums, strict=True), key=lambda x: x[1])[0] if sums[0] is not None else options[-1]
+
+
+def mix_shares(rated: DataFrame) -> DataFrame:
+    """``rated`` tokens with their shares of their group's training tokens mixed into ``chance``.
+
+    How much the spelling counts is what makes tokens likeliest when their own occurrence is left out."""
+    totals = rated.groupBy("group").agg(F.sum("own").alias("group_times"))
+    both = rated.join(totals, "group")
+    own, total = F.col("own"), F.col("group_times")
+    mixed = lambda x, less: _log_sum((1 - x) * (own - less) / F.greatest(total - less, F.lit(1)), x, F.col("chance"))
+    spelling = _likeliest(both, "own", SPELLING_SHARES, lambda x: mixed(x, 1))
+    return both.withColumn("chance", F.when(total > 0, mixed(spelling, 0)).otherwise(F.col("chance"))).drop("group_times")
+
+
 def _adapted(prior: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Sum over the uses of a word in a text of log(prior + uses before)."""
     total, at, used = np.log(prior), np.arange(len(times)), 1
@@ -265,10 +293,11 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             found = word_log_probabilities(model.value, batch["word"], batch["group"].to_numpy())
             # Each text has one end mark, which also bears the cost of telling the text's group.
             own, all_ = batch["times"].to_numpy(), batch["all_times"].to_numpy()
-            found += np.where(pc.equal(batch["word"], END).to_numpy(zero_copy_only=False), np.log((own + 0.5) / (all_ + 0.5 * n_groups)), 0)
-            yield pa.RecordBatch.from_arrays([batch["key"], batch["all_times"], pa.array(found)], ["key", "times", "chance"])
+            told = np.where(pc.equal(batch["word"], END).to_numpy(zero_copy_only=False), np.log((own + 0.5) / (all_ + 0.5 * n_groups)), 0)
+            yield pa.RecordBatch.from_arrays([batch["group"], batch["key"], batch["times"], batch["all_times"], pa.array(found), pa.array(told)], ["group", "key", "own", "times", "chance", "told"])
 
-    rated = saved(tokens.select("word", "group", "key", "times", "all_times").mapInArrow(rate, "key long, times long, chance double"), "rated-tokens")
+    spelled = saved(tokens.select("word", "group", "key", "times", "all_times").mapInArrow(rate, "group long, key long, own long, times long, chance double, told double"), "spelled-tokens")
+    rated = saved(mix_shares(spelled).select("key", "times", (F.col("chance") + F.col("told")).alias("chance")), "rated-tokens")
     n, v = tokens.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("times") > 0, F.col("times") / F.col("all_times"))), F.lit(0.0))).first()
     all_, smooth = n + 0.1 * (round(v) + 1), 0.1  # shares of a word's groups add up to one distinct word
     common = rated.orderBy(F.col("times").desc(), "key").limit(COMMON_WORDS).toArrow().sort_by("key")
