@@ -227,6 +227,17 @@ def test_own_counts_make_words_likelier(spark):
     assert found[10] < found[0] < found[1] < found[2] < found[3] < 0 and found[9] == -9 and found[10] > -5010
 
 
+@pytest.mark.parametrize("common", [0, 20, 10**6])
+def test_word_order_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(scoring, "COMMON_PAIRS", common)
+    fluent = "the river runs under the old stone bridge and the light falls on it"
+    shuffled = " ".join(sorted(fluent.split()))
+    texts = [*[(i, f"{fluent} {i}", "en") for i in range(20)], (100, fluent, "en"), (101, shuffled, "en")]
+    scored = scoring.score_texts(spark.createDataFrame(texts, "doc_id long, text string, lang string"), F.col("doc_id") < 100)
+    found = {r["doc_id"]: r for r in scored.collect()}
+    assert found[100]["score"] > found[101]["score"] + 5 and found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+
+
 def test_sparse_sites_lean_on_their_host(spark, none):
     groups = [("big", "a", 3.0)] * 50 + [("big", "b", -3.0)] + [("bad", "a", -3.0)] * 50 + [(None, None, 3.0)]
     rates = {(r["host"], r["path"]): r for r in quality_classifier.site_rates(spark.createDataFrame(groups, "host string, path string, odds double")).collect()}

@@ -5,7 +5,8 @@ the word, or all of it so far) in tables of bit counts gathered from the whole t
 predictions are mixed in the logistic domain by weights that a gate selects: it tells how much the
 longest contexts have been seen.  The weights are learned from all training words, each bit predicted
 without its own occurrence.  A word's share of all training words is mixed in, so what is known of each
-word grows with the corpus; the bits alone speak for new words.  Inside a text the model adapts: words
+word grows with the corpus; the bits alone speak for new words.  How often a word followed the one before
+it in training counts on top of that, so the order of a text's words matters.  Inside a text the model adapts: words
 that the text has used become likelier in it.
 
 Texts come in groups, such as languages, that have words of their own.  The short contexts and the
@@ -40,8 +41,10 @@ CONTEXTS = ((0, 14), (1, 17), (2, 18), (3, 19), (5, 19), (None, 21))
 #: those slots alone and count as never seen there.
 OWNING_WORDS = 50_000
 FIRST_SLOTS = np.cumsum([0, *[1 << bits for _, bits in CONTEXTS]])
-#: Distinct words whose scores every task holds; rarer ones are joined.
-COMMON_WORDS = 200_000
+#: Most pairs of neighbouring words whose scores every task holds; rarer ones are joined.
+COMMON_PAIRS = 1_000_000
+#: Uses of the word before after which pairs can count as much as the word alone.
+PAIR_PRIORS = (1.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1000.0, 10000.0)
 #: Words of a text after which its own words count as much as the model.
 ADAPTATION = 300.0
 #: Sets of mixing weights: sixteen for how often the beginning of the word was seen, times four for how
@@ -267,13 +270,59 @@ def mix_shares(rated: DataFrame) -> DataFrame:
     return both.withColumn("chance", F.when(total > 0, mixed(spelling, 0)).otherwise(F.col("chance"))).drop("group_times")
 
 
-def _adapted(prior: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Sum over the uses of a word in a text of log(prior + uses before)."""
-    total, at, used = np.log(prior), np.arange(len(times)), 1
-    while len(at := at[times[at] > used]):
-        total[at] += np.log(prior[at] + used)
-        used += 1
-    return total
+def _running(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token of the texts, each closed by its end mark: its key, the key before it, and its text.
+
+    An end mark also stands before the first word."""
+    words, groups = split_words(batch["text"], lower=True), group_hashes(batch["group"])
+    total = np.diff(words.starts) + 1
+    owners = np.repeat(np.arange(batch.num_rows), total)
+    keys = groups[owners]
+    keys[np.arange(len(words.codes)) + words.owners()] += words.hashes()[words.codes]
+    before = np.roll(keys, 1)
+    before[np.cumsum(total) - total] = groups
+    return keys, before, owners
+
+
+def _paired(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return keys ^ (before << np.uint64(1) | before >> np.uint64(63))
+
+
+def count_pairs(rows: DataFrame) -> DataFrame:
+    """Per distinct token ``key`` and key ``before`` it: ``together``, the times in training texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            keys, before, owners = _running(batch)
+            learn = batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64)
+            pairs, first, same = np.unique(_paired(keys, before), return_index=True, return_inverse=True)
+            times = np.bincount(same, learn[owners], len(pairs)).astype(np.int64)
+            columns = [pairs.view(np.int64), keys[first].view(np.int64), before[first].view(np.int64), times]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "key", "before", "together"])
+
+    found = rows.mapInArrow(count, "pair long, key long, before long, together long")
+    return found.groupBy("pair", "key", "before").agg(F.sum("together").alias("together"))
+
+
+def rate_pairs(pairs: DataFrame, rated: DataFrame) -> DataFrame:
+    """Per pair the ``chance`` of its token after the one before, and the token's ``times``.
+
+    The chance of the token alone counts like some more uses of the one before; how many is learned."""
+    both = pairs.join(rated.select("key", "times", "chance", "told"), "key").join(rated.select(F.col("key").alias("before"), F.col("own").alias("led")), "before")
+    both = saved(both.select("pair", "together", "led", "times", "chance", "told"), "pairs")
+    follows = lambda x, less: _log_sum(F.col("together") - less, x, F.col("chance")) - F.log(F.col("led") - less + x)
+    prior = _likeliest(both, "together", PAIR_PRIORS, lambda x: follows(x, 1))
+    return both.select("pair", "together", "times", (follows(prior, 0) + F.col("told")).alias("chance"))
+
+
+def _uses_before(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """How often each token's text has used it before."""
+    within = keys ^ (owners.astype(np.uint64) + np.uint64(1)) * _GOLDEN
+    order = np.argsort(within, kind="stable")
+    first = np.flatnonzero(np.concatenate([[True], within[order][1:] != within[order][:-1]]))
+    found = np.empty(len(keys), np.int64)
+    found[order] = np.arange(len(keys)) - np.repeat(first, np.diff(np.append(first, len(keys))))
+    return found
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", group: str = "lang", adaptation: float = ADAPTATION) -> DataFrame:
@@ -297,34 +346,37 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([batch["group"], batch["key"], batch["times"], batch["all_times"], pa.array(found), pa.array(told)], ["group", "key", "own", "times", "chance", "told"])
 
     spelled = saved(tokens.select("word", "group", "key", "times", "all_times").mapInArrow(rate, "group long, key long, own long, times long, chance double, told double"), "spelled-tokens")
-    rated = saved(mix_shares(spelled).select("key", "times", (F.col("chance") + F.col("told")).alias("chance")), "rated-tokens")
+    rated = saved(mix_shares(spelled), "rated-tokens")
+    pairs = saved(rate_pairs(count_pairs(rows), rated), "rated-pairs")
     n, v = tokens.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("times") > 0, F.col("times") / F.col("all_times"))), F.lit(0.0))).first()
     all_, smooth = n + 0.1 * (round(v) + 1), 0.1  # shares of a word's groups add up to one distinct word
-    common = rated.orderBy(F.col("times").desc(), "key").limit(COMMON_WORDS).toArrow().sort_by("key")
-    least = common["times"].to_numpy().min() if common.num_rows == COMMON_WORDS else -1
-    known = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("key", "times", "chance")])
+    least, room = -1, COMMON_PAIRS
+    for row in pairs.groupBy("together").count().orderBy(F.col("together").desc()).collect():  # one row for each different count
+        room -= row["count"]
+        if room < 0:
+            least = row["together"]
+            break
+    common = pairs.where(F.col("together") > least).toArrow().sort_by("pair")
+    known = spark.sparkContext.broadcast([common[c].to_numpy() for c in ("pair", "times", "chance")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, times, chances = known.value
         row = TaskContext.get().partitionId() << 40
         for batch in bounded(batches, "text"):
-            words, groups = split_words(batch["text"], lower=True), group_hashes(batch["group"])
-            size, texts = max(1, len(words.vocabulary)), batch.num_rows
-            pairs, uses = np.unique(words.owners() * size + words.codes, return_counts=True)
-            owners = np.concatenate([pairs // size, np.arange(texts)])
-            own = np.concatenate([words.hashes()[pairs % size] + groups[pairs // size], groups]).view(np.int64)
-            uses = np.concatenate([uses, np.ones(texts, np.int64)])
-            at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-            held = keys[at] == own
+            own, before, owners = _running(batch)
+            uses, own, texts = _uses_before(own, owners), _paired(own, before).view(np.int64), batch.num_rows
+            at = np.searchsorted(keys, own)
+            held = at < len(keys)
+            held[held] = keys[at[held]] == own[held]
             which, o, u = at[held], owners[held], uses[held]
-            total = np.diff(words.starts) + 1
-            base = np.bincount(o, u * np.log10((times[which] + smooth) / all_), texts)
-            likely = np.bincount(o, _adapted(adaptation * np.exp(chances[which]), u), texts)
+            total = np.bincount(owners, minlength=texts)
+            base = np.bincount(o, np.log10((times[which] + smooth) / all_), texts).astype(float)
+            fresh = np.log(adaptation) + chances[which]
+            likely = np.bincount(o, np.where(u > 0, np.log(np.maximum(u, 1) + np.exp(fresh)), fresh), texts).astype(float)  # it has whole numbers where no pair is held
             spent = np.concatenate([[0.0], np.cumsum(np.log(adaptation + np.arange(total.max())))])[total]
-            seen = np.bincount(o, u * (times[which] > 0), texts).astype(np.int64)
-            order = np.flatnonzero(~held)[np.argsort(owners[~held], kind="stable")]
-            starts = pa.array(np.searchsorted(owners[order], np.arange(texts + 1)).astype(np.int32))
-            rare = [pa.ListArray.from_arrays(starts, pa.array(x[order])) for x in (own, uses.astype(np.int32))]
+            seen = np.bincount(o, times[which] > 0, texts).astype(np.int64)
+            starts = pa.array(np.searchsorted(owners[~held], np.arange(texts + 1)).astype(np.int32))
+            rare = [pa.ListArray.from_arrays(starts, pa.array(x[~held])) for x in (own, uses.astype(np.int32))]
             sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
             columns = [row + np.arange(texts), total, seen, base, likely - spent]
             arrays = [batch["doc_id"], batch["learn"], sizes, *rare, *map(pa.array, columns)]
@@ -333,14 +385,12 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     scored = saved(rows.mapInArrow(score, f"doc_id {kind}, learn boolean, bytes long, rare array<long>, uses array<int>, row long, n_tokens long, n_known long, base double, model double"), "scored-texts")
-    others = scored.select("row", F.explode(F.arrays_zip("rare", "uses")).alias("x")).select("row", F.col("x.rare").alias("key"), "x.uses")
-    rarer = rated.where(F.col("times") <= int(least)) if least >= 0 else rated.limit(0)
-    prior = F.exp("chance") * adaptation
-    later = F.aggregate(F.sequence(F.lit(1), F.col("uses") - 1), F.lit(0.0), lambda total, k: total + F.log(prior + k))
-    sums = others.join(rarer, "key").groupBy("row").agg(
-        F.sum(F.when(F.col("times") > 0, F.col("uses")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("uses") * F.log10((F.col("times") + smooth) / all_)).alias("more_base"),
-        F.sum(F.log(F.lit(adaptation)) + F.col("chance") + F.when(F.col("uses") > 1, later).otherwise(0.0)).alias("more_model"),
+    others = scored.select("row", F.explode(F.arrays_zip("rare", "uses")).alias("x")).select("row", F.col("x.rare").alias("pair"), "x.uses")
+    rarer = pairs.where(F.col("together") <= least)
+    sums = others.join(rarer, "pair").groupBy("row").agg(
+        F.sum((F.col("times") > 0).cast("long")).alias("more_known"),
+        F.sum(F.log10((F.col("times") + smooth) / all_)).alias("more_base"),
+        F.sum(_log_sum(F.col("uses"), float(adaptation), F.col("chance"))).alias("more_model"),
     )
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     whole = scored.join(sums, "row", "left").withColumn("score", plus("model", "more_model") / np.log(10))
