@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import languages, licenses, mixing, pieces, quality_classifier, quality_rules, scoring, similarity_join
+from tidewater.llm import languages, licenses, mixing, packing, pieces, quality_classifier, quality_rules, scoring, similarity_join
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,10 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
     model = languages.fit_languages(docs.where(F.coalesce(_fold(4) != 2, F.lit(True))))
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     return languages.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_words")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the token ids of every document stand in training sequences."""
+    found = packing.token_pieces(_table(spark, data_dir, "documents"))
+    ids = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_pieces(found.select("doc_id", "piece", "start", "length", ids))
