@@ -56,8 +56,8 @@ class WordIds:
         self.known: dict[str, bytes] = {}
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        low = [w[0].lower() + w[1:] if "A" <= w[0] <= "Z" else w for w in words]
-        marked = [w[-1] in MARKS and w[-2:-1].isalpha() for w in low]
+        low = [w[0].lower() + w[1:] if "A" <= w[:1] <= "Z" else w for w in words]
+        marked = [w[-1:] in MARKS and w[-2:-1].isalpha() for w in low]
         cores = [w[:-1] if m else w for w, m in zip(low, marked, strict=True)]
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
