@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import BATCH_BYTES, bounded, split_words
+from tidewater.llm.words import bounded, split_words
 
 #: Share of texts that a term of the lexicon stands in, at least and at most.  Since texts hold a few
 #: hundred distinct terms on average, the lower bound also bounds the lexicon: to the mean number of
@@ -92,7 +92,7 @@ def fingerprints(text: Column, lexicon: Broadcast) -> Column:
     @F.arrow_udf("string")
     def found(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array([x for part in bounded([batch], "text", BATCH_BYTES // 2) for x in fingerprint_batch(part["text"], lexicon.value)], pa.string())
+        return pa.array([x for part in bounded([batch], "text") for x in fingerprint_batch(part["text"], lexicon.value)], pa.string())
 
     return found(text)
 

@@ -183,13 +183,15 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.nd
 
 def identify_languages(docs: DataFrame, model: LanguageModel, key: Column | str = "doc_id", text: str = "text") -> DataFrame:
     """Per text ``lang_pred``, ``score`` (0 to 1) and ``lang_words``, the expected words of each language."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, which executors can read without this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.weights, model.transitions))
     rows = docs.select((docs[key] if isinstance(key, str) else key).alias("doc_id"), docs[text].alias("text"))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = LanguageModel(*shared.value)
         for batch in bounded(batches, "text"):
-            names, score, shares, _ = label_texts(shared.value, batch["text"])
-            counts = [[(n, float(x)) for n, x in zip(shared.value.languages, row, strict=True) if x >= 0.5] for row in shares]
+            names, score, shares, _ = label_texts(model, batch["text"])
+            counts = [[(n, float(x)) for n, x in zip(model.languages, row, strict=True) if x >= 0.5] for row in shares]
             columns = [batch["doc_id"], pa.array(names), pa.array(np.minimum(score, 1.0)), pa.array(counts, pa.map_(pa.string(), pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "lang_words"])
 

@@ -1,8 +1,12 @@
 """Mixing sources to target weights by repeating or thinning their documents.
 
 Each source gets a share of all words by its weight.  Its repetition rate is its target over its
-size; a document is emitted floor(rate) times, plus once more when a draw seeded by a hash of the
-document falls below the rate's fraction.  Reruns therefore agree, on any cluster.
+size; a document is emitted floor(rate) times, plus once more with a chance of the rate's fraction.  Draws
+seeded by a hash of the document decide that, so reruns agree, on any cluster.
+
+Draws that ignored each other would let a few long documents decide how near a source comes to its
+target.  Documents of about the same size are therefore drawn together: one seeded start for each source
+tells how many of each such class are due, and those with the smallest draws are taken.
 
 Edge cases: a null text has no words, and a null source is a source like any other.  A source
 without a single word keeps its documents once.  Rows equal in key and text share one draw, so they
@@ -18,8 +22,13 @@ from tidewater.llm.storage import saved
 
 #: Most times a document may stand in a mix.
 MOST_REPEATS = 3
-#: A table of sources up to this many rows is sent to every executor; a larger one is joined by shuffle.
-BROADCAST_SOURCES = 100_000
+#: Size classes for each doubling of the number of words.
+CLASSES = 16
+#: Documents of a class up to which exactly the due number is taken.  In a larger class each document is
+#: drawn by itself, since the number taken then comes near enough to it.
+COUNTED_CLASS = 1_000
+#: A table of size classes up to this many rows is sent to every executor; a larger one is joined by shuffle.
+BROADCAST_CLASSES = 200_000
 
 
 def count_words(text: Column) -> Column:
@@ -50,6 +59,31 @@ def source_targets(weighted: DataFrame, most_repeats: int = MOST_REPEATS) -> Dat
     )
 
 
+def size_class(size: Column) -> Column:
+    """Smaller sizes are classes of their own; larger ones share one with those that begin with the same bits."""
+    shift = F.greatest(F.lit(0), F.floor(F.log2(F.greatest(size, F.lit(1)).cast("double"))) - CLASSES.bit_length() + 1)
+    return F.floor(size / F.pow(F.lit(2.0), shift)) * F.pow(F.lit(2.0), shift)
+
+
+def due_copies(draws: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Per class of (source, class, draw, size): the source's ``target``, ``repeats`` for every document of the
+    class, and the ``limit`` up to which a draw brings one more."""
+    classes = draws.groupBy("source", "class").agg(F.count("*").alias("n"))
+    by_size = Window.partitionBy("source").orderBy("class").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rated = classes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    fraction, start = F.col("rate") - F.floor("rate"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 11) / F.lit(float(1 << 53))
+    until = F.sum("n").over(by_size)
+    due = F.floor(until * fraction + start) - F.floor((until - F.col("n")) * fraction + start)
+    planned = saved(rated.withColumn("due", due), "size-classes")
+    some = planned.where((F.col("due") > 0) & (F.col("due") < F.col("n")) & (F.col("n") <= COUNTED_CLASS)).select(F.col("source").alias("_source"), F.col("class").alias("_class"), "due")
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("class") == F.col("_class"))
+    ranked = draws.join(some, same).withColumn("rank", F.row_number().over(Window.partitionBy("_source", "_class").orderBy("draw")))
+    last = ranked.where(F.col("rank") == F.col("due")).select("_source", "_class", F.col("draw").alias("_last"))
+    share = ((F.col("due") / F.col("n") - 0.5) * F.lit(2.0**64)).cast("long")
+    limit = F.when(F.col("due") >= F.col("n"), F.lit((1 << 63) - 1)).when(F.col("due") > 0, F.coalesce("_last", share))
+    return planned.join(last, same, "left").select("source", "class", "source_size", "target", F.floor("rate").alias("repeats"), limit.alias("limit"))
+
+
 def plan_mix(
     docs: DataFrame, weigh=weights_by_rank, key: str = "doc_id", text: str = "text", source: str = "source", seed: int = 0
 ) -> DataFrame:
@@ -59,14 +93,15 @@ def plan_mix(
     sized = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs[source].alias("source"), count_words(docs[text]).alias("size"),
         F.xxhash64(F.lit(seed), docs[key], docs[text]).alias("draw"),
-    )
-    sizes = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
-    targets = saved(source_targets(weigh(sizes)), "source-targets").withColumnRenamed("source", "_source")
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
-    chance = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
-    copies = F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")
-    return sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
+    ).withColumn("class", size_class(F.col("size")))
+    draws = saved(sized.select("source", "size", "class", "draw"), "document-sizes")
+    sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = saved(source_targets(weigh(sizes)), "source-targets")
+    due = saved(due_copies(draws, targets, seed), "due-copies").withColumnsRenamed({"source": "_source", "class": "_class"})
+    if due.count() <= BROADCAST_CLASSES:
+        due = F.broadcast(due)
+    copies = F.col("repeats") + F.coalesce(F.col("draw") <= F.col("limit"), F.lit(False)).cast("long")
+    return sized.join(due, F.col("source").eqNullSafe(F.col("_source")) & (F.col("class") == F.col("_class"))).select(
         "document", "size", "source_size", "target", copies.alias("copies")
     )
 

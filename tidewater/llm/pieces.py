@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-#: Distinct chunks that a Python worker remembers before it starts its table anew.
-TABLE_SIZE = 1_000_000
+#: Bytes of distinct chunks and their ids that a Python worker remembers before it starts its table anew,
+#: and what an entry takes beside its own characters and ids.
+TABLE_BYTES, ENTRY_BYTES = 96 << 20, 200
 
 _CHUNKS = re.compile(f"\n|{MARKER}*[^{MARKER}\n]+|{MARKER}+")
 
@@ -37,9 +38,9 @@ def default_model() -> str:
 class ChunkEncoder:
     """Encodes and decodes texts with one piece model, segmenting each distinct chunk once."""
 
-    def __init__(self, model: bytes, table_size: int = TABLE_SIZE):
+    def __init__(self, model: bytes, table_bytes: int = TABLE_BYTES):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.table_size = table_size
+        self.table_bytes, self.held = table_bytes, 0
         self.table: dict[str, bytes] = {}
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         if any(MARKER in p.lstrip(MARKER) for p in pieces):
@@ -54,13 +55,15 @@ class ChunkEncoder:
 
         One call of the library encodes them all, each on a line of its own: a line feed is never
         part of a longer piece, so it shows where the ids of a chunk end."""
-        if len(self.table) >= self.table_size:
+        if self.held >= self.table_bytes:
             self.table.clear()
+            self.held = 0
         new = [c for c in chunks if c not in self.table]
         if new:
             ids = np.array(self.library.encode("\n" + "\n".join(new)), "<u4")
             ends = [*np.flatnonzero(ids == self.line_feed).tolist(), len(ids)]
             self.table.update((c, ids[a + 1 : b].tobytes()) for c, a, b in zip(new, ends, ends[1:], strict=False))
+            self.held += ENTRY_BYTES * len(new) + sum(map(len, new)) + ids.nbytes
 
     def encode(self, text: str) -> bytes:
         """All ids of ``text`` with begin and end, as little-endian unsigned 32-bit integers."""

@@ -5,8 +5,8 @@ several languages.  Their Jensen-Shannon distances to the same histograms over a
 document's language tell text from tables, shouting and noise.  Short texts, whose histograms say
 little, are left to the plain rules.  Everything runs as Spark expressions.
 
-Edge cases: a null text counts as empty and fails the rule on length.  A document without a language,
-or of one with few words in the corpus, is compared with the whole corpus.  Repeated rows are judged
+Edge cases: a null text counts as empty and fails the rule on length.  A document without a language is
+compared with the whole corpus, and one of a language with few words with something in between.  Repeated rows are judged
 alike; an empty table gives an empty report.  Only the named columns of the input are read.
 """
 
@@ -34,8 +34,10 @@ CLASSES = {"upper": "[A-Z]+", "digit": "[0-9]+", "stop": "[.,;:!?]+", "symbol":
 MOST_DISTANCE = 0.18
 #: Words below which the histograms of a document are not judged.
 LEAST_WORDS = 30
-#: Words that a language needs in the corpus to have a reference of its own.
-LEAST_REFERENCE_WORDS = 10_000
+#: Words of the whole corpus that are added to those of each language, so small ones lean on the corpus.
+SHARED_WORDS = 10_000
+#: A table of languages up to this many rows is sent to every executor; a larger one is joined by shuffle.
+BROADCAST_LANGUAGES = 10_000
 
 
 def _let(value: Column, use) -> Column:
@@ -123,11 +125,19 @@ def judge_quality(
     words that lie more than ``most_distance`` from their language."""
     shape = saved(text_shape(docs, **columns), "text-shape")
     sums = [F.sum("n_words").alias("_words"), _sums("characters", len(CLASSES) + 3).alias("_characters"), _sums("vocabulary", len(COMMON_WORDS) + 1).alias("_vocabulary")]
-    whole = shape.agg(*sums).select(F.struct("_characters", "_vocabulary").alias("_whole"), F.lit(1).alias("_one"))
-    own = shape.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(*sums).where(F.col("_words") >= LEAST_REFERENCE_WORDS)
-    own = own.select("_lang", F.struct("_characters", "_vocabulary").alias("_own"))
-    compared = shape.withColumn("_key", F.lit(1)).join(F.broadcast(whole), F.col("_key") == F.col("_one")).join(own, F.col("lang") == F.col("_lang"), "left")
-    compared = compared.withColumn("_reference", F.coalesce("_own", "_whole"))
+    own = saved(shape.groupBy(F.col("lang").alias("_lang")).agg(*sums), "languages")
+    parts = [F.sum(F.col(c)[i]).alias(f"{c}{i}") for c, n in (("_characters", len(CLASSES) + 3), ("_vocabulary", len(COMMON_WORDS) + 1)) for i in range(n)]
+    whole = own.agg(F.sum("_words").alias("words"), F.count("*").alias("languages"), *parts).first()
+    share = SHARED_WORDS / max(1, whole["words"] or 0)
+
+    def leaning(name: str, bins: int) -> Column:
+        """The language's counts and its share of the corpus's; all of the corpus's without a language."""
+        both = F.array(*[F.when(F.col("_lang").isNull(), 0.0).otherwise(F.col(name)[i]) + share * (whole[f"{name}{i}"] or 0.0) for i in range(bins)])
+        return both.alias(name)
+
+    reference = own.select("_lang", F.struct(leaning("_characters", len(CLASSES) + 3), leaning("_vocabulary", len(COMMON_WORDS) + 1)).alias("_reference"))
+    reference = F.broadcast(reference) if whole["languages"] <= BROADCAST_LANGUAGES else reference
+    compared = shape.join(reference, F.col("lang").eqNullSafe(F.col("_lang")))
     far = (distance(F.col("characters"), F.col("_reference._characters")) + distance(F.col("vocabulary"), F.col("_reference._vocabulary"))) / 2
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return compared.withColumn("distance", far).select(

@@ -117,15 +117,18 @@ def sign_sets(docs: DataFrame, key: str, text: str, ngram: int, similarity: Frac
         for batch in bounded(batches, "text"):
             sets = item_sets(batch["text"], ngram)
             nodes = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
-            signs = [bands.signatures(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
+            # Copies of a set add nothing to its signatures, so the first of each batch signs for them all.
+            signing = {n: i for i, n in reversed([*enumerate(nodes.tolist())])}
+            signs = [bands.signatures(s).view(np.int64) if len(s) and signing[n] == i else np.zeros(0, np.int64) for i, (s, n) in enumerate(zip(sets, nodes.tolist(), strict=True))]
             starts = pa.array(np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32))
             lists = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(signs)))
             sizes = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(nodes, mask=np.array([not len(s) for s in sets])), lists, pa.array([sketch(s) for s in sets])], ["doc_id", "n_items", "node", "signatures", "sketch"])
+            columns = [batch["doc_id"], batch["copy"], sizes, pa.array(nodes, mask=np.array([not len(s) for s in sets])), lists, pa.array([sketch(s) for s in sets])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "copy", "n_items", "node", "signatures", "sketch"])
 
-    rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
+    rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("copy"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(sign, f"doc_id {kind}, n_items long, node long, signatures array<long>, sketch binary")
+    return rows.mapInArrow(sign, f"doc_id {kind}, copy long, n_items long, node long, signatures array<long>, sketch binary")
 
 
 def _forest(a_nodes: np.ndarray, a_sets: list[np.ndarray], b_nodes: np.ndarray, b_sets: list[np.ndarray], similarity: Fraction) -> list[tuple[int, int]]:
@@ -190,17 +193,18 @@ def _plausible(members: DataFrame, similarity: Fraction) -> DataFrame:
             near = others[np.abs(folded[others] - folded[i]).sum(1) <= room * (sizes[others] + sizes[i])]
             kept[near] = True
             kept[i] |= len(near) > 0
-        return table.select(["doc_id", "node", "n_items", "hub"]).filter(pa.array(kept))
+        return table.select(["doc_id", "copy", "node", "n_items", "hub"]).filter(pa.array(kept))
 
     kind = members.schema["doc_id"].dataType.simpleString()
-    return _dealt(members).groupBy("hub", "low", "high").applyInArrow(keep, f"doc_id {kind}, node long, n_items long, hub long").distinct()
+    return _dealt(members).groupBy("hub", "low", "high").applyInArrow(keep, f"doc_id {kind}, copy long, node long, n_items long, hub long").distinct()
 
 
 def _compare(docs: DataFrame, members: DataFrame, key: str, text: str, ngram: int, similarity: Fraction) -> DataFrame:
     """Links (a, b) between nodes that share a hub: a spanning forest of those of each pair of blocks."""
     spark = docs.sparkSession
-    wanted = members.select("doc_id").distinct()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    # An id may stand for several texts, or be missing, so a text is known by its id and its hash.
+    wanted = members.select("doc_id", "copy").distinct()
+    place = F.pmod(F.xxhash64("doc_id", "copy"), F.lit(FILTER_BITS))
     slot = place + 1  # buckets hold 32,768 values each and count from 1
     bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     found = {r["bucket"]: r["bits"] for r in bits.collect()}  # at most FILTER_BITS in all
@@ -213,13 +217,13 @@ def _compare(docs: DataFrame, members: DataFrame, key: str, text: str, ngram: in
             some = bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
             for part in bounded([batch.filter(pa.array(some.astype(bool)))], "text"):
                 sets = item_sets(part["text"], ngram)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "items"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["copy"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["_id", "_copy", "items"])
 
-    rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
+    rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("copy"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    sets = rows.where("doc_id is not null").select("doc_id", "text", place.alias("slot")).mapInArrow(read, f"doc_id {kind}, items array<long>")
+    sets = rows.select("doc_id", "text", "copy", place.alias("slot")).mapInArrow(read, f"_id {kind}, _copy long, items array<long>")
 
-    grouped = _dealt(members).join(sets, "doc_id").select("hub", "low", "high", "own", "node", "items")
+    grouped = _dealt(members).join(sets, (F.col("copy") == F.col("_copy")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("hub", "low", "high", "own", "node", "items")
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -240,12 +244,13 @@ def similar_components(
 ) -> DataFrame:
     """Per text ``doc_id``, ``n_items`` and ``component_id``, the smallest id that links lead to."""
     signed = saved(sign_sets(docs, key, text, ngram, similarity), "signed-sets")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_items").alias("n_items"), F.first("sketch").alias("sketch"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy"))  # a text with an id, if there is one
+    nodes = signed.where("node is not null").groupBy("node").agg(first["doc_id"].alias("doc_id"), first["copy"].alias("copy"), F.max("n_items").alias("n_items"), F.first("sketch").alias("sketch"))
     signs = signed.where("node is not null").select("node", F.explode("signatures").alias("signature"))
     hubs = signs.withColumn("hub", F.min("node").over(Window.partitionBy("signature"))).where("hub <> node")
     spokes = saved(hubs.select("node", "hub").distinct(), "spokes")
     members = spokes.unionByName(spokes.select(F.col("hub").alias("node"), "hub").distinct())
-    members = saved(_plausible(members.join(nodes, "node").where("doc_id is not null"), similarity), "members")
+    members = saved(_plausible(members.join(nodes, "node"), similarity), "members")
     links = saved(_compare(docs, members, key, text, ngram, similarity), "similar")
     found = connected_components(links).withColumnRenamed("component", "_component")
     labelled = nodes.drop("sketch").join(found, "node", "left").select("node", "doc_id", F.coalesce("_component", "node").alias("class"))

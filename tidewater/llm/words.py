@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
 
 
 @dataclass
