@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from tidewater.sources import landing
+from tidewater.sources import json_schema, landing
 
 # Made up for the test.
 BROKEN = ['{"id":1} x}', '{"id":1}{"id":2}', '{"id":1}}', "{'id':1}", '{"id":1', '[{"id":1}]', '"{"', "7", '{"id":1},{"id":2}']
@@ -52,3 +52,37 @@ def test_every_level_of_a_deep_record_has_a_path(spark):
     text = "".join('{"k":' for _ in range(40)) + "1" + "}" * 40
     found = landing.field_path_report(lines(spark, [text])).collect()
     assert {r["field_path"] for r in found} == {".".join("k" * n) for n in range(1, 41)}
+
+
+@pytest.mark.parametrize(("text", "field"), [
+    ('{"id":1,"event_ts":"T10:15"}', "event_ts"),
+    ('{"id":1,"event_ts":"10:15"}', "event_ts"),
+    ('{"id":"NaN"}', "id"),
+])
+def test_nothing_is_invented(spark, text, field):
+    (row,) = landing.ingest_lines(lines(spark, [text])).collect()
+    assert row[field] is None and row["corrupt_record"] == text
+
+
+def test_no_number_is_no_number(spark):
+    texts = ['{"id":1,"nestedColumn":{"subfield2":"NaN"}}', '{"id":1,"nestedColumn":{"subfield2":NaN}}', '{"id":Infinity}']
+    rows = landing.ingest_lines(lines(spark, texts)).orderBy("line_no").collect()
+    assert [r["corrupt_record"] for r in rows] == texts
+    assert rows[0]["nestedColumn"]["subfield2"] is None and rows[1]["id"] is None
+    assert {r["line"] for r in landing.malformed_lines(lines(spark, texts)).collect()} == set(texts[1:])
+
+
+def test_types_follow_what_is_written(spark):
+    long = "1234567890" * 4
+    texts = ['{"a":1,"b":2.0,"c":[1, 2],"d":%s,"e":2e3,"f":"x: 1.0,"}' % long, '{"a":2.0,"b":3.50,"c":[1.0]}']
+    kinds = {r["field_path"]: r["types"] for r in landing.field_path_report(lines(spark, texts)).collect()}
+    assert kinds == {"a": ["integer", "number"], "b": ["number"], "c": ["array"], "d": ["integer"], "e": ["number"], "f": ["string"]}
+    schema = json_schema.infer_schema(lines(spark, ['{"a":1,"b":2.0,"c":[1, 2]}', texts[1], '{"g":7}']))
+    assert schema.simpleString() == "struct<a:double,b:double,c:array<double>,g:bigint>"
+    rows = json_schema.ragged_scan(lines(spark, texts[1:])).collect()
+    assert rows[0]["a"] == 2.0 and rows[0]["corrupt_record"] is None
+
+
+def test_data_may_be_called_like_the_corrupt_column(spark):
+    rows = json_schema.ragged_scan(lines(spark, ['{"corrupt_record":"mine"}', "{"])).orderBy("line_no").collect()
+    assert [(r["corrupt_record"], r["corrupt_record_"]) for r in rows] == [("mine", None), (None, "{")]

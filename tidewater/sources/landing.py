@@ -23,11 +23,14 @@ from tidewater.session import cut_lineage
 LINE_COLUMNS = ["file_path", "line_no", "line", "modified_ts"]
 
 # Parsing options: zone-less timestamps are UTC, and a field that fails to convert leaves the
-# whole line in the corrupt-record column while the other fields keep their values.
+# whole line in the corrupt-record column while the other fields keep their values.  NaN and
+# Infinity are no JSON numbers, as text neither.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "timeZone": "UTC",
+    **STRICT_NUMBERS,
 }
 
 
@@ -91,7 +94,7 @@ def is_json_object(line: Column | str = "line") -> Column:
     """TRUE when the text is one complete JSON object (not a bare value, array or fragment)."""
     c = F.col(line) if isinstance(line, str) else line
     # As the only item of an array: text after the object, or a second object, breaks the array.
-    items = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    items = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", {"allowSingleQuotes": "false", **STRICT_NUMBERS})
     return F.coalesce((F.size(items) == 1) & items[0].startswith("{") & c.rlike(f"^{WHITESPACE_CLASS}*\\{{"), F.lit(False))
 
 
@@ -103,12 +106,16 @@ def records(lines: DataFrame) -> DataFrame:
 def _mistyped(value: Column, kind: T.DataType) -> Column:
     """TRUE when a VARIANT holds something else than the text that a string or timestamp is written as.
 
-    ``from_json`` would turn numbers and objects into text, and numbers into epoch times."""
+    ``from_json`` would turn numbers and objects into text, numbers into epoch times, and a time
+    without a date into one of today."""
     if isinstance(kind, T.StructType):
         members = [_mistyped(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType) for f in kind.fields]
         return reduce(operator.or_, members)
     if isinstance(kind, (T.StringType, T.TimestampType)):
-        return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+        other = ~F.schema_of_variant(value).isin("STRING", "VOID")
+        if isinstance(kind, T.TimestampType):
+            other = other | ~F.try_variant_get(value, "$", "string").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}")
+        return F.coalesce(other, F.lit(False))
     return F.lit(False)
 
 
@@ -123,22 +130,32 @@ def _well_typed(parsed: Column, value: Column, kind: T.DataType) -> Column:
     return F.when(~_mistyped(value, kind), parsed)
 
 
-def parse_records(lines: DataFrame, schema: T.StructType = EVENT_RECORD) -> DataFrame:
+def corrupt_column(schema: T.StructType) -> str:
+    """The column for lines that failed: ``corrupt_record``, or with underscores where data has that name."""
+    name, taken = CORRUPT_COLUMN, {f.lower() for f in schema.names}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def parse_records(lines: DataFrame, schema: T.StructType = EVENT_RECORD, carry: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record line into the declared ``schema``.
 
     Missing fields are NULL, undeclared fields are dropped, a field of the wrong JSON type is
     NULL, and ``corrupt_record`` keeps the whole line when the line is not a JSON object or any
-    field failed to convert.  Built-in ``from_json``: no Python on the hot path.
+    field failed to convert.  Columns of ``lines`` named in ``carry`` come last.  Built-in
+    ``from_json``: no Python on the hot path.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = F.from_json(F.col("line"), full, PARSE_OPTIONS)
+    corrupt = corrupt_column(schema)
+    full = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
+    parsed = F.from_json(F.col("line"), full, PARSE_OPTIONS | {"columnNameOfCorruptRecord": corrupt})
     loose = F.from_json(F.col("line"), T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields]))
-    rows = lines.select("file_path", "line_no", "line", parsed.alias("_parsed"), loose.alias("_loose"), is_json_object("line").alias("_valid"))
+    rows = lines.select("file_path", "line_no", "line", F.struct(*carry).alias("_carried") if carry else F.lit(0).alias("_carried"), parsed.alias("_parsed"), loose.alias("_loose"), is_json_object("line").alias("_valid"))
     typed = [(f, F.col("_parsed").getField(f.name), F.col("_loose").getField(f.name)) for f in schema.fields]
     fields = [F.when(F.col("_valid"), _well_typed(value, raw, f.dataType)).alias(f.name) for f, value, raw in typed]
     mistyped = reduce(operator.or_, [_mistyped(raw, f.dataType) for f, _, raw in typed])
-    failed = ~F.col("_valid") | F.col("_parsed").getField(CORRUPT_COLUMN).isNotNull() | mistyped
-    return rows.select("file_path", "line_no", *fields, F.when(failed, F.col("line")).alias(CORRUPT_COLUMN))
+    failed = ~F.col("_valid") | F.col("_parsed").getField(corrupt).isNotNull() | mistyped
+    return rows.select("file_path", "line_no", *fields, F.when(failed, F.col("line")).alias(corrupt), *[F.col("_carried")[c].alias(c) for c in carry])
 
 
 def ingest_lines(lines: DataFrame, schema: T.StructType = EVENT_RECORD) -> DataFrame:
@@ -164,6 +181,16 @@ def inventory(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- field paths
 
+def typed_text(line: Column | str = "line") -> Column:
+    """A JSON text whose numbers have other digits, so that their VARIANT types tell how they were written.
+
+    VARIANT drops a fraction of zeros and stores very long integers as doubles.  Here 2.0 becomes 2.5, and
+    an integer of many digits a short one.  Use it for types only, never for values."""
+    c = F.col(line) if isinstance(line, str) else line
+    fractions = F.regexp_replace(c, r"([:\[,]\s*-?\d+)\.0+(?=[eE]|\s*[,}\]])", "$1.5")
+    return F.regexp_replace(fractions, r"([:\[,]\s*-?)\d{19,}(?=\s*[,}\]])", "$11")
+
+
 def json_kind(type_text: Column) -> Column:
     """JSON type name of a value from its VARIANT schema text: integer (a whole number written
     without fraction or exponent), number, string, boolean, null, object or array."""
@@ -192,7 +219,7 @@ def field_paths(lines: DataFrame) -> DataFrame:
     Lines are parsed once into Spark's VARIANT type and objects are unfolded level by level with
     ``explode``, however deep they go; everything stays in the JVM.  Array elements are not paths.
     Each level is materialised, so the next one starts from it and not from the lines."""
-    parsed = records(lines).select("file_path", "modified_ts", F.try_parse_json("line").alias("value"))
+    parsed = records(lines).select("file_path", "modified_ts", F.try_parse_json(typed_text()).alias("value"))
     objects = parsed.where(F.schema_of_variant("value").startswith("OBJECT"))
     level = cut_lineage(_members(objects, "value", None))
     levels = [level]
