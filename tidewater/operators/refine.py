@@ -26,20 +26,21 @@ SILVER_COMMENT = "data cleaned"
 GOLD_COMMENT = "data adapted for use case"
 
 
-def project_silver(bronze: DataFrame, strict: bool = False) -> DataFrame:
+def project_silver(bronze: DataFrame, strict: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """``id`` as a 32-bit int, then ``nestedColumn``, ``country`` and ``event_ts`` unchanged.
 
     By default an id that is outside the int range becomes NULL (``try_cast``), so it fails the
-    ``valid_id`` rule instead of aborting the job; ``strict=True`` raises instead.
+    ``valid_id`` rule instead of aborting the job; ``strict=True`` raises instead.  Columns named in
+    ``carry`` follow as they are.
     """
     id_col = F.col("id").cast("int") if strict else F.col("id").try_cast("int")
-    return bronze.select(id_col.alias("id"), "nestedColumn", "country", "event_ts")
+    return bronze.select(id_col.alias("id"), "nestedColumn", "country", "event_ts", *carry)
 
 
-def project_gold(silver: DataFrame) -> DataFrame:
+def project_gold(silver: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``exp_id`` = e to the ``id`` as a double (Infinity from id 710 on); no aggregation."""
     return silver.select(
-        "id", F.exp(F.col("id")).alias("exp_id"), "nestedColumn", "country", "event_ts"
+        "id", F.exp(F.col("id")).alias("exp_id"), "nestedColumn", "country", "event_ts", *carry
     )
 
 
@@ -50,12 +51,12 @@ class Stage:
     name: str
     layer: str
     upstream: str
-    project: Callable[[DataFrame], DataFrame]
+    project: Callable[..., DataFrame]
     rules: RuleSpec = field(default_factory=dict)
     comment: str = ""
 
-    def apply(self, upstream_df: DataFrame, rules: RuleSpec | None = None) -> DataFrame:
-        return apply_rules(self.project(upstream_df), self.rules if rules is None else rules)
+    def apply(self, upstream_df: DataFrame, rules: RuleSpec | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+        return apply_rules(self.project(upstream_df, carry=carry), self.rules if rules is None else rules)
 
 
 SILVER_STAGE = Stage(SILVER_TABLE, "silver", BRONZE_TABLE, project_silver, SILVER_RULES_INLINE, SILVER_COMMENT)
