@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import compare
+from tidewater.operators.pairing import pair_by_content
 from tidewater.plans.workspace import input_table
 
 
@@ -45,3 +46,8 @@ def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, units and finite amounts per UTC day on both booking tables."""
     e, a = _pair(spark, data_dir)
     return compare.daily_totals(e, a)
+
+
+def pair_unmatched_bookings(spark: SparkSession, data_dir: str, rtol: float = 1e-5, atol: float = 1e-8) -> DataFrame:
+    """Bookings without a partner by id, paired by time, units and amount where that leaves one choice."""
+    return pair_by_content(*_pair(spark, data_dir), rtol=rtol, atol=atol)
