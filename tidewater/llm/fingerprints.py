@@ -30,6 +30,8 @@ from tidewater.llm.words import bounded, split_words
 LEAST_SHARE, MOST_SHARE = 0.001, 0.05
 #: Lexicon terms below which a text is hashed over all its terms.
 LEAST_TERMS = 5
+#: Terms of a chunk of texts that are looked at together, each counted once for each of its texts.
+CHUNK_TERMS = 4_000_000
 SUBSETS, DENSITIES = 24, 3
 
 
@@ -48,16 +50,49 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return words.hashes(), pairs // size, pairs % size
 
 
+def _frequent_somewhere(docs: DataFrame, least: float) -> np.ndarray:
+    """Hashes of all terms that stand in a share of ``least`` of the texts of some chunk, a part of a task's texts.
+
+    A term that is that frequent in the corpus must be so in one of its chunks, so none is missed, and the
+    many rare terms never leave their task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, held = 0, []
+
+        def frequent() -> pa.RecordBatch:
+            terms, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(terms[times >= least * texts].view(np.int64))], ["term"])
+
+        for batch in bounded(batches, "text"):
+            hashes, _, terms = _distinct_terms(batch["text"])
+            held.append(hashes[terms])
+            texts += batch.num_rows
+            if sum(map(len, held)) > CHUNK_TERMS:
+                yield frequent()
+                texts, held = 0, []
+        yield frequent()
+
+    return np.sort(docs.mapInArrow(count, "term long").distinct().toArrow()["term"].to_numpy().view(np.uint64))
+
+
 def fit_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> np.ndarray:
     """Sorted hashes of the terms that stand in a share of ``least`` to ``most`` of all texts."""
+    texts = docs.select(docs[text].alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_somewhere(texts, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = shared.value
+        total = np.zeros(len(listed), np.int64)
         for batch in bounded(batches, "text"):
             hashes, _, terms = _distinct_terms(batch["text"])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(terms, minlength=len(hashes)))], ["term", "texts"])
+            at = np.minimum(np.searchsorted(listed, hashes), max(0, len(listed) - 1))
+            some = listed[at] == hashes if len(listed) else np.zeros(len(hashes), bool)
+            np.add.at(total, at[some], np.bincount(terms, minlength=len(hashes))[some])
+        held = total > 0
+        yield pa.RecordBatch.from_arrays([pa.array(listed[held].view(np.int64)), pa.array(total[held])], ["term", "texts"])
 
     n = docs.count()
-    held = docs.select(docs[text].alias("text")).mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    held = texts.mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
     terms = held.where((F.col("texts") >= max(2, least * n)) & (F.col("texts") <= most * n)).select("term")
     return np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))
 

@@ -5,9 +5,9 @@ the word, or all of it so far) in tables of bit counts gathered from the whole t
 predictions are mixed in the logistic domain by weights that a gate selects: it tells how much the
 longest contexts have been seen.  The weights are learned from all training words, each bit predicted
 without its own occurrence.  A word's share of all training words is mixed in, so what is known of each
-word grows with the corpus; the bits alone speak for new words.  How often a word followed the one before
-it in training counts on top of that, so the order of a text's words matters.  Inside a text the model adapts: words
-that the text has used become likelier in it.
+word grows with the corpus; the bits alone speak for new words.  How often a word followed words of the
+same hashed class as the one before it counts on top of that, so the order of a text's words matters.  Inside a
+text the model adapts: words that the text has used become likelier in it.
 
 Texts come in groups, such as languages, that have words of their own.  The short contexts and the
 beginning of the word are therefore looked up within the text's group, and telling the group is part
@@ -43,7 +43,9 @@ OWNING_WORDS = 50_000
 FIRST_SLOTS = np.cumsum([0, *[1 << bits for _, bits in CONTEXTS]])
 #: Most pairs of neighbouring words whose scores every task holds; rarer ones are joined.
 COMMON_PAIRS = 1_000_000
-#: Uses of the word before after which pairs can count as much as the word alone.
+#: Classes that a hash deals the word before to; a power of two.
+CLASSES = 16
+#: Uses of the class before after which pairs can count as much as the word alone.
 PAIR_PRIORS = (1.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1000.0, 10000.0)
 #: Words of a text after which its own words count as much as the model.
 ADAPTATION = 300.0
@@ -72,46 +74,59 @@ def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(closed.to_pylist()), np.uint8), pc.binary_length(closed).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def bit_slots(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each bit of each byte: the slots of its contexts, and the bit itself."""
-    slots, bits, checks = _all_slots(letters, lengths, groups)
+def bit_slots(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each bit of each distinct beginning of a word: the slots of its contexts, and the bit itself.
+
+    Also returns for every byte the number of the beginning that it ends.  Words that begin alike have the same
+    contexts there, so sorted words are looked up once for many."""
+    slots, bits, checks, beginnings = _all_slots(letters, lengths, groups)
     slots[-1][owners[slots[-1] - FIRST_SLOTS[-2]] != checks] = FIRST_SLOTS[-1]
-    return slots, bits
+    return slots, bits, beginnings
 
 
 def own_slots(words: pa.Array, groups: np.ndarray) -> np.ndarray:
     """Owners of the last predictor's slots; ``words`` come from rare to frequent, so the latter win."""
     owners = np.zeros(1 << CONTEXTS[-1][1], np.uint16)
     for part, letters, lengths in _steps(words):
-        slots, _, checks = _all_slots(letters, lengths, groups[part])
+        slots, _, checks, _ = _all_slots(letters, lengths, groups[part], distinct=False)
         owners[slots[-1] - FIRST_SLOTS[-2]] = checks
     return owners
 
 
-def _all_slots(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _all_slots(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray, distinct: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
     place = np.arange(len(letters)) - starts
     wide = letters.astype(np.uint64) + np.uint64(1)
     placed = wide * ((place.astype(np.uint64) * np.uint64(2) + np.uint64(3)) * _GOLDEN ^ np.uint64(0x5BF03635))
     before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(placed, dtype=np.uint64)])
-    bits = (letters[:, None] >> np.arange(7, -1, -1)) & 1
-    partial = (1 << np.arange(8)) | (letters[:, None].astype(np.int64) >> np.arange(8, 0, -1))
-    slots = np.empty((len(CONTEXTS), len(letters), 8), np.int32)
     group = np.repeat(groups.view(np.uint64), lengths)
+    if distinct:
+        _, at, beginnings = np.unique((before[1:] - before[starts]) ^ group * _GOLDEN, return_index=True, return_inverse=True)
+    else:
+        at = beginnings = np.arange(len(letters))
+    own, place = letters[at], place[at]
+    bits = (own[:, None] >> np.arange(7, -1, -1)) & 1
+    partial = (1 << np.arange(8)) | (own[:, None].astype(np.int64) >> np.arange(8, 0, -1))
+    slots = np.empty((len(CONTEXTS), len(at), 8), np.int32)
     for i, (order, size) in enumerate(CONTEXTS):
         if order is None:
-            seen = before[:-1] - before[starts]
+            seen = before[at] - before[starts[at]]
         else:
-            seen = np.zeros(len(letters), np.uint64)
+            seen = np.zeros(len(at), np.uint64)
             for k in range(1, order + 1):
                 inside = place >= k
-                seen[inside] = seen[inside] * np.uint64(0x100000001B3) + wide[np.flatnonzero(inside) - k]
-        seen = (seen + np.uint64(i) + (group if order in (None, 0, 1) else np.uint64(0))) * _GOLDEN
+                seen[inside] = seen[inside] * np.uint64(0x100000001B3) + wide[at[inside] - k]
+        seen = (seen + np.uint64(i) + (group[at] if order in (None, 0, 1) else np.uint64(0))) * _GOLDEN
         seen ^= seen >> np.uint64(29)
         hashed = (seen[:, None] + partial.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
         slots[i] = (hashed >> np.uint64(64 - size)).astype(np.int64) + FIRST_SLOTS[i]
     checks = (hashed >> np.uint64(20)).astype(np.uint16) | np.uint16(1)
-    return slots.reshape(len(CONTEXTS), -1), bits.ravel(), checks.ravel()
+    return slots.reshape(len(CONTEXTS), -1), bits.ravel(), checks.ravel(), beginnings
+
+
+def _uses_of_bits(beginnings: np.ndarray, times: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often words that occur ``times`` use each bit of their distinct beginnings."""
+    return np.repeat(np.bincount(beginnings, np.repeat(times, lengths)), 8)
 
 
 def _steps(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -142,10 +157,10 @@ def weight_slopes(model: BitModel, weights: np.ndarray, words: pa.Array, groups:
     n = len(CONTEXTS)
     found = np.zeros((GATES, n + n * n))
     for part, letters, lengths in _steps(words):
-        slots, bits = bit_slots(letters, lengths, groups[part], model.owners)
+        slots, bits, beginnings = bit_slots(letters, lengths, groups[part], model.owners)
         stretched, gates = _stretched(model.counts, slots, bits)
         chance = 1 / (1 + np.exp(-np.clip((weights[gates].T * stretched).sum(0), -30, 30)))
-        often = np.repeat(np.repeat(times[part], lengths), 8).astype(float)
+        often = _uses_of_bits(beginnings, times[part], lengths)
         by_gate = lambda values: np.bincount(gates, values, GATES)
         error, spread = often * (bits - chance), often * chance * (1 - chance)
         for i in range(n):
@@ -182,11 +197,11 @@ def word_log_probabilities(model: BitModel, words: pa.Array, groups: np.ndarray)
     """Natural logarithm of the model's probability of each word with its closing mark."""
     found = np.empty(len(words))
     for part, letters, lengths in _steps(words):
-        slots, bits = bit_slots(letters, lengths, groups[part], model.owners)
+        slots, bits, beginnings = bit_slots(letters, lengths, groups[part], model.owners)
         stretched, gates = _stretched(model.counts, slots)
         odds = (model.weights[gates].T * stretched).sum(0)
         each = -np.logaddexp(0, np.where(bits == 1, -odds, odds))
-        found[part] = np.add.reduceat(each, (np.cumsum(lengths) - lengths) * 8)
+        found[part] = np.add.reduceat(each.reshape(-1, 8).sum(1)[beginnings], np.cumsum(lengths) - lengths)
     return found
 
 
@@ -231,8 +246,8 @@ def fit_bits(tokens: DataFrame) -> BitModel:
         for batch in batches:
             times, groups = batch["times"].to_numpy(), batch["group"].to_numpy()
             for part, letters, lengths in _steps(batch["word"]):
-                slots, bits = bit_slots(letters, lengths, groups[part], owned.value)
-                often = np.repeat(np.repeat(times[part], lengths), 8).astype(float)
+                slots, bits, beginnings = bit_slots(letters, lengths, groups[part], owned.value)
+                often = _uses_of_bits(beginnings, times[part], lengths)
                 for own in slots:
                     np.add.at(table.reshape(-1), own * 2 + bits, often)
         some = np.flatnonzero(table[:-1].any(1))
@@ -271,7 +286,7 @@ def mix_shares(rated: DataFrame) -> DataFrame:
 
 
 def _running(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token of the texts, each closed by its end mark: its key, the key before it, and its text.
+    """Per token of the texts, each closed by its end mark: its key, the class of the one before, and its text.
 
     An end mark also stands before the first word."""
     words, groups = split_words(batch["text"], lower=True), group_hashes(batch["group"])
@@ -281,7 +296,8 @@ def _running(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     keys[np.arange(len(words.codes)) + words.owners()] += words.hashes()[words.codes]
     before = np.roll(keys, 1)
     before[np.cumsum(total) - total] = groups
-    return keys, before, owners
+    group = groups[owners]
+    return keys, group ^ ((before ^ group) & np.uint64(CLASSES - 1)), owners
 
 
 def _paired(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -289,7 +305,7 @@ def _paired(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def count_pairs(rows: DataFrame) -> DataFrame:
-    """Per distinct token ``key`` and key ``before`` it: ``together``, the times in training texts."""
+    """Per distinct token ``key`` and class ``before`` it: ``together``, the times in training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
@@ -297,19 +313,22 @@ def count_pairs(rows: DataFrame) -> DataFrame:
             learn = batch["learn"].to_numpy(zero_copy_only=False).astype(np.int64)
             pairs, first, same = np.unique(_paired(keys, before), return_index=True, return_inverse=True)
             times = np.bincount(same, learn[owners], len(pairs)).astype(np.int64)
-            columns = [pairs.view(np.int64), keys[first].view(np.int64), before[first].view(np.int64), times]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "key", "before", "together"])
+            columns = [keys[first].view(np.int64), before[first].view(np.int64), times]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "before", "together"])
 
-    found = rows.mapInArrow(count, "pair long, key long, before long, together long")
-    return found.groupBy("pair", "key", "before").agg(F.sum("together").alias("together"))
+    found = rows.mapInArrow(count, "key long, before long, together long")
+    return found.groupBy("key", "before").agg(F.sum("together").alias("together"))
 
 
 def rate_pairs(pairs: DataFrame, rated: DataFrame) -> DataFrame:
-    """Per pair the ``chance`` of its token after the one before, and the token's ``times``.
-
-    The chance of the token alone counts like some more uses of the one before; how many is learned."""
-    both = pairs.join(rated.select("key", "times", "chance", "told"), "key").join(rated.select(F.col("key").alias("before"), F.col("own").alias("led")), "before")
-    both = saved(both.select("pair", "together", "led", "times", "chance", "told"), "pairs")
+    """Per pair the ``chance`` of its token after the class before, and the token's ``times``.
+
+    The chance of the token alone counts like some more uses of the class; how many is learned."""
+    same_class = F.col("group").bitwiseXOR(F.col("key").bitwiseXOR(F.col("group")).bitwiseAND(F.lit(CLASSES - 1)))
+    led = rated.groupBy(same_class.alias("before")).agg(F.sum("own").alias("led"))  # a few rows for each group
+    both = pairs.join(rated.select("key", "times", "chance", "told"), "key").join(led, "before")
+    turned = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))
+    both = saved(both.select(F.col("key").bitwiseXOR(turned).alias("pair"), "together", "led", "times", "chance", "told"), "pairs")
     follows = lambda x, less: _log_sum(F.col("together") - less, x, F.col("chance")) - F.log(F.col("led") - less + x)
     prior = _likeliest(both, "together", PAIR_PRIORS, lambda x: follows(x, 1))
     return both.select("pair", "together", "times", (follows(prior, 0) + F.col("told")).alias("chance"))
