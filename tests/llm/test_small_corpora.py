@@ -107,7 +107,7 @@ def test_shape_figures(docs, none, rows):
 
 
 def test_pieces_equal_the_library(docs, none):
-    coder = pieces.ChunkEncoder(open(pieces.default_model(), "rb").read(), table_size=50)
+    coder = pieces.ChunkEncoder(open(pieces.default_model(), "rb").read(), table_bytes=1_000)
     rng = random.Random(1)
     for _ in range(3000):
         value = "".join(rng.choice(["a", "the", " ", "  ", "▁", "\n", "\r", "\t", "é", "中", "😀", "</s>", "<0x0A>", "."]) for _ in range(rng.randint(0, 9)))

@@ -161,14 +161,15 @@ def weight_slopes(model: BitModel, weights: np.ndarray, words: pa.Array, groups:
         stretched, gates = _stretched(model.counts, slots, bits)
         chance = 1 / (1 + np.exp(-np.clip((weights[gates].T * stretched).sum(0), -30, 30)))
         often = _uses_of_bits(beginnings, times[part], lengths)
-        by_gate = lambda values: np.bincount(gates, values, GATES)
-        error, spread = often * (bits - chance), often * chance * (1 - chance)
-        for i in range(n):
-            found[:, i] += by_gate(error * stretched[i])
-            for k in range(i, n):
-                both = by_gate(spread * stretched[i] * stretched[k])
-                found[:, n + i * n + k] += both
-                found[:, n + k * n + i] += both if k > i else 0
+        # Bits in the order of their gates, so each gate is one small product of matrices.
+        order = np.argsort(gates.astype(np.uint8), kind="stable")
+        ends = np.cumsum(np.bincount(gates, minlength=GATES))
+        error, spread, stretched = (often * (bits - chance))[order], (often * chance * (1 - chance))[order], stretched[:, order]
+        for gate in np.unique(gates):
+            some = slice(ends[gate - 1] if gate else 0, ends[gate])
+            inside = stretched[:, some]
+            found[gate, :n] += inside @ error[some]
+            found[gate, n:] += ((inside * spread[some]) @ inside.T).ravel()
     return found
 
 
@@ -365,8 +366,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
             yield pa.RecordBatch.from_arrays([batch["group"], batch["key"], batch["times"], batch["all_times"], pa.array(found), pa.array(told)], ["group", "key", "own", "times", "chance", "told"])
 
     spelled = saved(tokens.select("word", "group", "key", "times", "all_times").mapInArrow(rate, "group long, key long, own long, times long, chance double, told double"), "spelled-tokens")
-    rated = saved(mix_shares(spelled), "rated-tokens")
-    pairs = saved(rate_pairs(count_pairs(rows), rated), "rated-pairs")
+    rated = mix_shares(spelled)
+    pairs = rate_pairs(count_pairs(rows), rated)
     n, v = tokens.agg(F.coalesce(F.sum("times"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("times") > 0, F.col("times") / F.col("all_times"))), F.lit(0.0))).first()
     all_, smooth = n + 0.1 * (round(v) + 1), 0.1  # shares of a word's groups add up to one distinct word
     least, room = -1, COMMON_PAIRS
