@@ -184,7 +184,7 @@ def pack_pieces(pieces: DataFrame, length: str = "length", capacity: int = SEQUE
     each = max(GROUP_SIZE, sum(sizes.values()) // MOST_GROUPS)
     split = spark.createDataFrame([(k, n // each + 1) for k, n in sizes.items()], "length long, groups long")
     dealt = rows.join(F.broadcast(split), "length").withColumn("group", F.pmod(F.xxhash64("row"), "groups")).drop("groups")
-    before, firsts, taken = {}, [], Counter()
+    before, taken = {}, Counter()
     for r in sorted(dealt.groupBy("length", "group").count().collect()):  # at most MOST_GROUPS rows more than lengths
         before[r["length"], r["group"]] = taken[r["length"]]
         taken[r["length"]] += r["count"]
