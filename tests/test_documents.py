@@ -87,3 +87,10 @@ def test_quiz_document_flattens_to_questions_and_options(spark):
     knots = next(r for r in documents.quiz_topic_summary(qs).collect() if r["topic"] == "knots")
     assert (knots["files"], knots["questions"], knots["no_answer"], knots["answer_not_in_options"]) == (2, 4, 1, 1)
     assert [r["file_path"] for r in documents.nested_questions(docs).where("corrupt_record is not null").collect()] == ["/q/cut.json"]
+
+
+def test_unreadable_files_are_listed(spark):
+    contents = ['{"quiz": {}}', '{"quiz": ', "", None, "[]", '{"quiz": NaN}']
+    docs = spark.createDataFrame([(f"/{i}", c, None) for i, c in enumerate(contents)], "file_path string, content string, modified_ts timestamp")
+    listed = {r["file_path"]: r["characters"] for r in documents.unreadable_documents(docs).collect()}
+    assert listed == {"/1": 9, "/2": 0, "/3": None, "/4": 2, "/5": 13}

@@ -48,7 +48,7 @@ def test_incremental_ingest_takes_each_file_once(spark):
     out = run()
     assert out.count() == 5
     assert {r["file_path"] for r in out.collect()} == {"/p/a.json", "/p/b.json", "/p/c.json"}
-    from tidewater.sources.landing import read_landing_folder
+    from tidewater.sources.large_files import read_landing_folder
 
     lines = read_landing_folder(spark, landing, landing)
     batch = ingest_lines(lines)

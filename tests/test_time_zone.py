@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.timeutil import utc_text
+from tidewater.operators.profile import column_profile
 from tidewater.plans import event_jobs, landing_jobs, reconcile_jobs
 
 JOBS = [
@@ -36,3 +38,23 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_tiny, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
     assert utc == far
+
+
+def test_profile_names_hours_that_a_clock_change_skips(spark):
+    original = spark.conf.get("spark.sql.session.timeZone")
+    micros = [1583634600_000001, -1, 253402300799_999999]  # 2020-03-08 02:30 UTC, a time that New York skipped
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = spark.createDataFrame([(m,) for m in micros], "m long").select(F.timestamp_micros("m").alias("ts"))
+        texts = {r[0] for r in rows.select(utc_text("ts")).collect()}
+        (profile,) = column_profile(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert texts == {"2020-03-08 02:30:00.000001", "1969-12-31 23:59:59.999999", "9999-12-31 23:59:59.999999"}
+    assert (profile["min_text"], profile["max_text"]) == ("1969-12-31 23:59:59.999999", "9999-12-31 23:59:59.999999")
+
+
+def test_merge_warns_of_events_without_id(spark, sf_tiny, caplog):
+    event_jobs.upsert_events_by_id(spark, sf_tiny)
+    missing = spark.read.parquet(f"{sf_tiny}/device_events.parquet").where("id IS NULL").count()
+    assert missing and f"{missing} events without id" in caplog.text

@@ -30,6 +30,17 @@ def utc_hour(c: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
+def utc_text(c: Column | str) -> Column:
+    """UTC date and time of a timestamp as text, down to microseconds.
+
+    The clock time never becomes a timestamp of the session's zone, where it may not exist."""
+    micros = F.unix_micros(_col(c))
+    rest = F.pmod(micros, F.lit(MICROS_PER_SECOND))
+    seconds = ((micros - rest) / F.lit(MICROS_PER_SECOND)).cast("decimal(18,6)")
+    clock = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
+    return F.concat(clock.cast("string"), F.lit("."), F.lpad(rest.cast("string"), 6, "0"))
+
+
 def truncating_div(numerator: Column, divisor: int) -> Column:
     """Integer division rounding toward zero (``%`` keeps the dividend's sign, so the
     difference below is an exact multiple of ``divisor``)."""

@@ -37,12 +37,14 @@ UPSERT_ORDER = ["arrival_ts", "source_file", "event_ts"]
 
 def upsert_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge device events into a table keyed by id, newest arrival winning, then merge the
-    same batch again (a no-op)."""
+    same batch again (a no-op).  A warning in the log tells how many rows had no id."""
     ws = Workspace.fresh(spark, "upsert")
     path = ws.path("events_by_id")
     batch = _events(spark, data_dir)
     for _ in range(2):
-        records.merge_latest(spark, path, batch, "id", UPSERT_ORDER)
+        merged = records.merge_latest(spark, path, batch, "id", UPSERT_ORDER)
+    if merged["null_keys"]:
+        log.warning("%d events without id were not merged", merged["null_keys"])
     return records.read_merged(spark, path).select(*batch.columns)
 
 

@@ -1,8 +1,8 @@
 """Landed JSON-lines files.
 
 A landing folder holds JSON-lines files written by emitters.  Here they are handled as a table
-of lines ``(file_path, line_no, line, modified_ts)``: :func:`read_landing_folder` builds it from
-real files, and everything else works on it, so batch ingest, quarantine, inventory and schema
+of lines ``(file_path, line_no, line, modified_ts)``: :mod:`tidewater.sources.large_files` builds it
+from real files, and everything else works on it, so batch ingest, quarantine, inventory and schema
 reports share one representation and stay distributed.
 """
 
@@ -12,7 +12,7 @@ import operator
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,23 +34,6 @@ PARSE_OPTIONS = {
 }
 
 
-def read_landing_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Lines of every file under ``folder`` with their 0-based position.
-
-    Each file is read whole (``wholetext``) so that line numbers are exact; landing files are
-    micro-batch outputs of bounded size.  ``file_path`` is made relative to ``root`` when given.
-    """
-    files = (
-        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-        .select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_ts"),
-            "value",
-        )
-    )
-    return lines_of_files(files, root)
-
-
 def lines_of_files(files: DataFrame, root: str | None = None) -> DataFrame:
     """Split whole-file rows ``(file_path, modified_ts, value)`` into numbered lines.  A final
     line end does not start another line."""

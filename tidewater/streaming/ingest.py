@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.sources.json_schema import infer_and_store, load_schema, store_schema
-from tidewater.sources.landing import is_blank, parse_records, read_landing_folder
+from tidewater.sources.landing import is_blank, parse_records
+from tidewater.sources.large_files import read_landing_folder
 from tidewater.streaming.io import append_parquet, landing_stream
 
 
