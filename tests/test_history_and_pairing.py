@@ -56,6 +56,25 @@ def test_last_period_is_the_latest_state(spark, sf_tiny):
     assert spark_rows(last.select("device_id", "state")) == spark_rows(event_jobs.device_latest_state(spark, sf_tiny).select("device_id", "state"))
 
 
+def test_use_while_inactive(spark, rows):
+    uses = [(i, d, m, random.Random(i or 0).choice(["Internet activity ", "telecoms activity", k]), *rest) for i, d, m, k, *rest in rows]
+    events = spark.createDataFrame(uses + rows[::3] + uses[:50], SCHEMA)
+    periods = [r for r in device_history.activation_periods(events).collect() if r["state"] == "inactive"]
+    wanted = Counter()
+    for period in periods:
+        inside = [
+            (clean(r[3]), r[4]) for r in set(uses + rows[::3])
+            if r[4] and clean(r[1]) == period["device_id"] and clean(r[3]) in ("internet activity", "telecoms activity")
+            and period["valid_from"] < r[4] and (period["valid_to"] is None or r[4] < period["valid_to"])
+        ]
+        if inside:
+            kinds, times = [k for k, _ in inside], [t for _, t in inside]
+            row = (*period[:3], kinds.count("telecoms activity"), kinds.count("internet activity"), min(times), max(times))
+            wanted[tuple(map(canon, row))] += 1
+    deduped = records.first_arrivals(events, ["id", "device_id", "model_line", "event_type", "event_ts"])
+    assert len(wanted) > 20 and spark_rows(device_history.use_while_inactive(events, deduped)) == wanted
+
+
 @pytest.mark.parametrize("days", [0.5, 7, 400])
 def test_deactivations_after_events(spark, rows, days):
     good = [(clean(d), m, clean(k), ts) for i, d, m, k, ts, *_ in {r[:5] for r in rows} if d and k and ts]

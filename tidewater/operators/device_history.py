@@ -14,6 +14,8 @@ from tidewater.functions.normalize import norm_device, norm_event_type
 from tidewater.functions.timeutil import MICROS_PER_DAY, MICROS_PER_SECOND, utc_date
 from tidewater.operators.devices import DEACTIVATION, state_events
 
+TELECOMS, INTERNET = "telecoms activity", "internet activity"
+
 
 def with_neighbour(rows: DataFrame, key: str, ts: str, value: Column, name: str, ahead: bool, slice_micros: int = MICROS_PER_DAY) -> DataFrame:
     """``rows`` with ``name``: the nearest non-NULL ``value`` of the same key at a later time, or at an earlier
@@ -40,6 +42,25 @@ def activation_periods(events: DataFrame) -> DataFrame:
     return periods.select("device_id", "valid_from", "valid_to", F.when(F.col("inactive"), "inactive").otherwise("active").alias("state"))
 
 
+def use_while_inactive(events: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Inactive periods in which the device went on using telecoms or internet, with the events of each type.
+
+    Periods come from ``events``, uses from ``deduped``.  A use at the very start or end of a period is not in it."""
+    kind = norm_event_type("event_type")
+    uses = deduped.where(kind.isin(TELECOMS, INTERNET) & F.col("device_id").isNotNull() & F.col("event_ts").isNotNull())
+    counted = uses.groupBy(norm_device("device_id").alias("device_id"), "event_ts").agg(
+        F.count_if(kind == TELECOMS).alias("telecoms"), F.count_if(kind == INTERNET).alias("internet")
+    )
+    starts = activation_periods(events).select("device_id", F.col("valid_from").alias("event_ts"), F.struct("valid_from", "valid_to", "state").alias("period"))
+    placed = with_neighbour(starts.unionByName(counted, allowMissingColumns=True), "device_id", "event_ts", F.col("period"), "within", ahead=False)
+    open_still = F.col("within.valid_to").isNull() | (F.col("event_ts") < F.col("within.valid_to"))
+    found = placed.where(F.col("period").isNull() & (F.col("within.state") == "inactive") & open_still)
+    return found.groupBy("device_id", F.col("within.valid_from").alias("inactive_from"), F.col("within.valid_to").alias("inactive_to")).agg(
+        F.sum("telecoms").alias("telecoms_events"), F.sum("internet").alias("internet_events"),
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
+    )
+
+
 def deactivations_after(deduped: DataFrame, within_seconds: int, error_type: str = "device error") -> DataFrame:
     """Per model line, and for errors and other events apart: events, and those that a deactivation of the same
     device followed within the given time."""

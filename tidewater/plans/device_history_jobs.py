@@ -19,6 +19,12 @@ def deactivation_after_error(spark: SparkSession, data_dir: str, within_days: fl
     return device_history.deactivations_after(deduped, int(within_days * 86_400))
 
 
+def activity_while_inactive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that go on using telecoms or internet after their deactivation: a failed block, or misuse."""
+    events = input_table(spark, data_dir, "device_events")
+    return device_history.use_while_inactive(events, records.first_arrivals(events))
+
+
 def device_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the devices first seen in a month that still send events in each later month."""
     return device_history.retention(input_table(spark, data_dir, "device_events"))

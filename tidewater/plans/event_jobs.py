@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.normalize import norm_device
 from tidewater.functions.text import remove_extra_spaces
-from tidewater.operators import devices, profile, records, sessions
+from tidewater.operators import devices, id_gaps, profile, records, sessions
 from tidewater.plans.workspace import Workspace, input_table
 
 log = logging.getLogger(__name__)
@@ -141,6 +141,11 @@ def id_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.id_collisions(_events(spark, data_dir))
 
 
+def missing_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of event ids that never arrived, and when their neighbours did, to ask for them again."""
+    return id_gaps.missing_ids(_events(spark, data_dir))
+
+
 def column_profile_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, NULLs, distinct values and value range of every top-level column."""
     return profile.column_profile(_events(spark, data_dir))
