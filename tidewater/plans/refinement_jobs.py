@@ -33,6 +33,7 @@ from tidewater.operators.refine import (
     project_gold,
     project_silver,
 )
+from tidewater.operators.rule_suggestions import suggest_rules
 from tidewater.plans.pipeline import materialize_stage, refine_inline, refine_stored, report_frame
 from tidewater.plans.workspace import Workspace, destination, input_table
 from tidewater.sources.tables import (
@@ -195,6 +196,11 @@ def materialize_stage_with_comment(spark: SparkSession, data_dir: str) -> DataFr
     return spark.table(result.table)
 
 
+def suggest_quality_rules(spark: SparkSession, data_dir: str, share: float = 0.95) -> DataFrame:
+    """Rules for bronze that at least ``share`` of the landed events keep, to choose from for the stored rules."""
+    return suggest_rules(_events(spark, data_dir), BRONZE_TABLE, share)
+
+
 def create_table_fail_if_exists(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Create a named table from device events; fails, touching nothing, if the name is taken."""
     name, path = destination(spark, "create", "device_events", table)
