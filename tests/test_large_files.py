@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tidewater.sources.landing import ingest_lines
-from tidewater.sources.large_files import ingest_large_file, read_landing_folder, read_lines
+from tidewater.sources.large_files import ingest_large_file, read_landing_folder, read_numbered_lines
 
 BLOCK = "spark.sql.files.maxPartitionBytes"
 
@@ -45,7 +45,7 @@ def test_every_line_has_its_place(spark, tmp_path, small_blocks, ending):
     for name, text in texts.items():
         whole = text[:-1] if text.endswith("\n") else text
         expected += [(f"/{name}", i, line) for i, line in enumerate(whole.split("\n"))]
-    lines = read_lines(spark, str(tmp_path), root=str(tmp_path))
+    lines = read_numbered_lines(spark, str(tmp_path), root=str(tmp_path))
     assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10
     assert sorted((r["file_path"], r["line_no"], r["line"]) for r in lines.collect()) == sorted(expected)
 

@@ -28,7 +28,7 @@ def number_lines(read: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Numbered lines of the file, or of every file below the folder, at ``path``.
 
     Only a line feed ends a line; one at the end of a file starts no further line.  Empty lines count.  A task
@@ -49,7 +49,7 @@ def read_landing_folder(spark: SparkSession, folder: str, root: str | None = Non
     """Numbered lines of landed files, where a carriage return before the line feed belongs to the line end.
 
     ``file_path`` starts below ``root`` when given."""
-    return read_lines(spark, folder, root).withColumn("line", F.regexp_replace("line", "\\r\\z", ""))
+    return read_numbered_lines(spark, folder, root).withColumn("line", F.regexp_replace("line", "\\r\\z", ""))
 
 
 def ingest_large_file(spark: SparkSession, path: str, table: str, table_path: str | None = None) -> DataFrame:
@@ -57,6 +57,6 @@ def ingest_large_file(spark: SparkSession, path: str, table: str, table_path: st
 
     Blank lines give no row; a line that is no JSON object, or has fields of a wrong type, is kept in
     ``corrupt_record``.  Equal lines are all kept."""
-    records = parse_records(read_lines(spark, path).where(~is_blank("line"))).drop("file_path")
+    records = parse_records(read_numbered_lines(spark, path).where(~is_blank("line"))).drop("file_path")
     overwrite_table(records, table, table_path, "raw landed events by line number")
     return spark.table(table)
