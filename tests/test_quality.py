@@ -165,3 +165,11 @@ def test_check_rule_rejects_non_boolean(spark):
     df = events(spark, [(1, "FR")])
     assert check_rule(df, "id + 1") is not None
     assert check_rule(df, "id > 0") is None
+
+
+@pytest.mark.parametrize(("constraint", "fits"), [("id > 1 AS x", False), ("id > 1 -- not the first", True), ("id > 1 /* all */", True), ("id > 1) OR (true", False), ("max(id) > 1", False)])
+def test_rules_that_can_stand_among_others(spark, constraint, fits):
+    df = spark.range(4)
+    assert (check_rule(df, constraint) is None) == fits
+    applicable, _ = resolve_rules(df, [("first", constraint), ("second", "id < 3")])
+    assert apply_rules(df, applicable).count() == apply_rules_compound(df, applicable).count() == (1 if fits else 3)

@@ -43,6 +43,11 @@ def as_rules(rules: RuleSpec) -> list[Rule]:
     return list(rules)
 
 
+def _enclosed(constraint: str) -> str:
+    """A constraint to be joined with others.  The line end closes a comment that it may end with."""
+    return f"({constraint}\n)"
+
+
 def apply_rules(df: DataFrame, rules: RuleSpec) -> DataFrame:
     """Keep rows for which every rule is TRUE; an empty rule set keeps every row.
 
@@ -60,7 +65,7 @@ def apply_rules_compound(df: DataFrame, rules: RuleSpec) -> DataFrame:
     rs = as_rules(rules)
     if not rs:
         return df
-    return df.where(" AND ".join(f"({r.constraint})" for r in rs))
+    return df.where(" AND ".join(_enclosed(r.constraint) for r in rs))
 
 
 def apply_rules_mapped(df: DataFrame, rules: RuleSpec) -> DataFrame:
@@ -158,7 +163,7 @@ def check_rule(df: DataFrame, constraint: str | None) -> str | None:
         return "constraint is NULL"
     try:
         dtype = df.select(F.expr(constraint).alias("r")).schema["r"].dataType
-        df.where(F.expr(constraint)).schema  # an aggregate is a boolean too, but can't filter rows
+        df.where(_enclosed(constraint)).schema  # an aggregate or a named expression is a boolean too, but can't filter rows
     except ParseException as exc:
         return f"does not parse: {str(exc).splitlines()[0][:200]}"
     except AnalysisException as exc:
