@@ -38,6 +38,41 @@ def test_interrupted_merge_is_finished_by_the_next(spark, tmp_path, monkeypatch)
     assert found == {i: 1 for i in range(40)} | {i: 2 for i in range(40, 60)} | {99: 3}
 
 
+def test_interrupted_first_merge_is_begun_anew(spark, tmp_path):
+    path = f"{tmp_path}/merged"
+    batch = spark.createDataFrame([(i, i) for i in range(20)], "id long, value long")
+    records.merge_latest(spark, path, batch, "id", ["value"], buckets=4)
+    records._record_stage(spark, path, records.CREATING)  # as if the cluster had gone away meanwhile
+    with pytest.raises(FileNotFoundError):
+        records.read_merged(spark, path)
+    records.merge_latest(spark, path, batch.where("id = 3"), "id", ["value"])
+    assert [tuple(r) for r in records.read_merged(spark, path).select("id", "value").collect()] == [(3, 3)]
+
+
+def test_merge_rewrites_only_buckets_that_change(spark, tmp_path):
+    path = f"{tmp_path}/merged"
+    files = lambda: {str(p.relative_to(path)) for p in (tmp_path / "merged").rglob("*.parquet")}
+    batch = spark.createDataFrame([(i, 1) for i in range(50)], "id long, value long")
+    records.merge_latest(spark, path, batch, "id", ["value"], buckets=4)
+    before = files()
+    records.merge_latest(spark, path, batch, "id", ["value"])
+    assert files() == before
+    records.merge_latest(spark, path, batch.where("id > 0").union(spark.createDataFrame([(0, 2)], batch.schema)), "id", ["value"])
+    assert len({f.split("/")[0] for f in before - files()}) == 1
+    found = {r["id"]: r["value"] for r in records.read_merged(spark, path).collect()}
+    assert found == {0: 2} | {i: 1 for i in range(1, 50)}
+
+
+def test_tables_that_do_not_name_their_hash_stay_whole(spark, tmp_path):
+    path = f"{tmp_path}/merged"
+    batch = spark.createDataFrame([(i, 1) for i in range(50)], "id long, value long")
+    placed = batch.withColumn(records.BUCKET, F.pmod(F.xxhash64("id"), F.lit(4)).cast("int"))
+    placed.write.partitionBy(records.BUCKET).parquet(path)
+    spark.createDataFrame([(4,)], "buckets int").write.json(f"{path}__layout")
+    records.merge_latest(spark, path, batch.withColumn("value", F.lit(2).cast("long")), "id", ["value"])
+    assert sorted(tuple(r) for r in records.read_merged(spark, path).select("id", "value").collect()) == [(i, 2) for i in range(50)]
+
+
 def test_powers_of_any_size(spark):
     df = spark.createDataFrame([(9, 5000), (9, 21), (7, 22), (9, 27)], "n long, m long")
     rows = df.select("n", "m", power("n", "m").alias("r"), power_sentence("n", "m").alias("s")).collect()

@@ -70,21 +70,16 @@ def source_file_audit(events: DataFrame, retry_marker: str = "/retry/") -> DataF
 # ------------------------------------------------------------------------- keyed merge
 
 BUCKET = "_key_bucket"
+STORED = "_stored"
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[str], buckets: int | None = None) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per ``key``: the row that is largest by ``order``, then by its whole value
-    (NULL sorts lowest).  A ``max`` aggregate, so rows are combined map-side.
-
-    With ``buckets`` (rows carrying the bucket column) the rows are first hash-partitioned by
-    bucket; the aggregation reuses that partitioning, so each bucket ends up in exactly one
-    task and is written as one file."""
-    cols = rows.columns
-    ranking = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    best = F.max(F.struct(*ranking, F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
-    if buckets is not None:
-        return rows.repartition(buckets, BUCKET).groupBy(BUCKET, key).agg(best).select("_best._row.*")
-    return rows.groupBy(key).agg(best).select("_best._row.*")
+    (NULL sorts lowest).  A ``max`` aggregate, so rows are combined map-side."""
+    # Rows that are compared agree in the key, and in ``order`` where the rest decides, so each column goes in once.
+    ranked = [*dict.fromkeys(c for c in order if c != key), *[c for c in rows.columns if c != key and c not in order]]
+    best = rows.groupBy(key).agg(F.max(F.struct(*ranked)).alias("_best"))
+    return best.select(*[F.col(c) if c == key else F.col("_best")[c].alias(c) for c in rows.columns])
 
 
 def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: str,
@@ -93,55 +88,61 @@ def merge_latest(spark: SparkSession, table_path: str, batch: DataFrame, key: st
 
     The table is partitioned by a hash bucket of the key.  A merge reads only the buckets the
     batch touches, keeps per key the row that is largest by ``order`` (then by whole value),
-    stages the result and overwrites just those bucket partitions (dynamic partition
-    overwrite), so the cost follows the batch, not the table.  A merge that is interrupted while it
-    overwrites is finished by the next one.  Rows with a NULL key are not
+    stages the result and overwrites just those bucket partitions in which a row changed (dynamic
+    partition overwrite), so the cost follows the batch, not the table.  A merge that is interrupted
+    while it overwrites is finished by the next one, and a table whose first merge was interrupted is
+    begun anew.  Rows with a NULL key are not
     merged and are counted in the returned stats.  Merging the same batch again changes nothing.
 
     ``buckets`` defaults to the session's shuffle partition count when the table is created;
     later merges keep the table's recorded bucket count, so a key always maps to one bucket.
     """
-    recorded = _existing_buckets(spark, table_path)
-    if recorded is not None:
-        buckets = recorded
-    elif buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A separate count that reads only the key column.  (Observed metrics are not used here: a
-    # small batch may run inside a broadcast, whose metrics never reach the observation.)
-    null_keys = batch.where(F.col(key).isNull()).count()
-    # Reduce the batch to one row per key first: this aggregate combines map-side, so a key
-    # holding a large share of the batch never reaches the bucket shuffle as raw rows.
-    reduced = latest_per_key(batch.where(F.col(key).isNotNull()), key, order)
-    incoming = reduced.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    recorded = _existing_layout(spark, table_path)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets, hashed = recorded or (buckets or partitions, "hash")
+    bucket = F.pmod(getattr(F, hashed)(F.col(key)), F.lit(buckets)).cast("int")
+    # A pass that reads only the key column: at most ``buckets`` numbers, and NULL for rows without a key.
+    sizes = dict(batch.groupBy(F.when(F.col(key).isNotNull(), bucket)).count().collect())
+    null_keys = sizes.pop(None, 0)
     if recorded is None:  # before any row is written, so that no later merge can use another count
-        _record_buckets(spark, table_path, buckets)
+        _record_layout(spark, table_path, buckets, hashed)
     staging = f"{table_path.rstrip('/')}__staging"
-    if _stage_state(spark, table_path) == STAGED:  # an earlier merge was interrupted while it was applied
-        _apply_stage(spark, table_path, staging)
-    # The batch is used several times from here on, and holds a row per key at most.
-    incoming = incoming.persist()
-    try:
-        target = read_parquet_if_any(spark, table_path)
-        merged = incoming
-        if target is not None:
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]  # at most ``buckets`` numbers
-            merged = target.where(F.col(BUCKET).isin(touched)).unionByName(incoming.select(*target.columns))
-        _record_stage(spark, table_path, STAGING)
-        latest_per_key(merged, key, order, buckets).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        _record_stage(spark, table_path, STAGED)
+    state = _stage_state(spark, table_path)
+    if state == STAGED:  # an earlier merge was interrupted while it was applied
         _apply_stage(spark, table_path, staging)
-    finally:
-        incoming.unpersist()
+    rows = batch.where(F.col(key).isNotNull()).withColumn(STORED, F.lit(False))
+    target = None if state == CREATING else read_parquet_if_any(spark, table_path)
+    if target is not None:
+        stored = target.where(F.col(BUCKET).isin(list(sizes))).drop(BUCKET)
+        rows = stored.withColumn(STORED, F.lit(True)).unionByName(rows)
+    # Of equal rows the stored one stays, as the mark is compared last.
+    merged = latest_per_key(rows, key, order).withColumn(BUCKET, bucket)
+    if hashed != "hash" or partitions % buckets:
+        # Else the aggregation has already brought each bucket together, as Spark deals keys out by the same hash.
+        merged = merged.repartition(buckets, BUCKET)
+    if target is None:  # no stored row can be lost, so none needs to be staged
+        _record_stage(spark, table_path, CREATING)
+        mode = "overwrite" if state == CREATING else "append"
+        merged.drop(STORED).write.mode(mode).partitionBy(BUCKET).parquet(table_path)
+        _record_stage(spark, table_path, APPLIED)
+        return {"null_keys": null_keys}
+    _record_stage(spark, table_path, STAGING)
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    _record_stage(spark, table_path, STAGED)
+    _apply_stage(spark, table_path, staging)
     return {"null_keys": null_keys}
 
 
-STAGING, STAGED, APPLIED = "staging", "staged", "applied"
+CREATING, STAGING, STAGED, APPLIED = "creating", "staging", "staged", "applied"
 
 
 def _apply_stage(spark: SparkSession, table_path: str, staging: str) -> None:
     """Put the staged buckets in place of the table's.  Doing so again changes nothing, and until it is
     recorded as done the next merge does it again, so an interrupted merge loses no row."""
     staged = read_parquet_if_any(spark, staging)
+    if staged is not None and STORED in staged.columns:
+        changed = [r[0] for r in staged.where(~F.col(STORED)).select(BUCKET).distinct().collect()]  # at most all buckets
+        staged = staged.where(F.col(BUCKET).isin(changed)).drop(STORED) if changed else None
     if staged is not None:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path)
     _record_stage(spark, table_path, APPLIED)
@@ -161,19 +162,22 @@ def _layout_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}__layout"
 
 
-def _record_buckets(spark: SparkSession, table_path: str, buckets: int) -> None:
-    spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("overwrite").json(_layout_path(table_path))
+def _record_layout(spark: SparkSession, table_path: str, buckets: int, hashed: str) -> None:
+    layout = spark.createDataFrame([(buckets, hashed)], "buckets int, hashed string")
+    layout.coalesce(1).write.mode("overwrite").json(_layout_path(table_path))
 
 
-def _existing_buckets(spark: SparkSession, table_path: str) -> int | None:
+def _existing_layout(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """The number of buckets, and the function that deals keys to them (older tables don't name theirs)."""
     if not path_exists(spark, _layout_path(table_path)):
         return None
-    return int(spark.read.schema("buckets int").json(_layout_path(table_path)).collect()[0][0])
+    buckets, hashed = spark.read.schema("buckets int, hashed string").json(_layout_path(table_path)).collect()[0]
+    return buckets, hashed or "xxhash64"
 
 
 def read_merged(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """The merged table without its bucket column (empty with ``schema`` when nothing merged)."""
-    df = read_parquet_if_any(spark, table_path)
+    df = None if _stage_state(spark, table_path) == CREATING else read_parquet_if_any(spark, table_path)
     if df is None:
         if schema is None:
             raise FileNotFoundError(f"nothing merged at {table_path}")
