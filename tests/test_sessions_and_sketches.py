@@ -112,3 +112,11 @@ def test_sample_is_repeatable_across_partitionings(spark):
     assert abs(len(ra) - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5 + 1
     other = sorted(r["id"] for r in sketches.stratified_sample(df, 0.1, seed=6).collect())
     assert other != ra
+
+
+def test_sample_groups_only_rows_that_may_be_drawn(spark, capsys):
+    df = skewed_events(spark)
+    sketches.stratified_sample(df, 0.1, seed=5).explain()
+    plan = capsys.readouterr().out
+    whole = [line for line in plan.splitlines() if "Aggregate(keys=[" in line and "country#" in line.split("functions=")[0]]
+    assert whole and plan.index(whole[-1]) < plan.index("LeftSemi")

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.normalize import norm_country, norm_device, norm_event_type
 from tidewater.functions.timeutil import utc_date
+from tidewater.session import materialize
 
 
 def approx_distinct_devices(events: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -64,8 +65,17 @@ def stratified_sample(events: DataFrame, fraction: float | dict[str, float] = 0.
     else:
         p = F.lit(float(fraction))
     cols = events.columns
-    counted = events.groupBy(*cols).agg(F.count("*").alias("_copies"))
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    draw = lambda copy: F.pmod(F.xxhash64(h, copy), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    kept = F.filter(F.sequence(F.lit(1), F.col("_copies")), lambda copy: draw(copy) < p)
-    return counted.select(*cols, F.explode(kept).alias("_copy")).select(*cols)
+
+    def drawn(row_hash: Column, share: Column) -> Column:
+        """The numbers of the copies that are kept, of ``_copies`` equal rows."""
+        draw = lambda copy: F.pmod(F.xxhash64(row_hash, copy), F.lit(1 << 53)) / F.lit(float(1 << 53))
+        return F.filter(F.sequence(F.lit(1), F.col("_copies")), lambda copy: draw(copy) < share)
+
+    # Hashes tell which rows may have a copy in the sample.  Only those, few as a rule, are grouped whole.
+    hashes = events.groupBy(h.alias("_drawn"), p.alias("_share")).agg(F.count("*").alias("_copies"))
+    # They are stored, so that Spark knows their size and broadcasts them when they are few.
+    some = materialize(hashes.where(F.size(drawn(F.col("_drawn"), F.col("_share"))) > 0).select("_drawn"), "drawn")
+    rows = events.withColumn("_hash", h).join(some, F.col("_hash") == F.col("_drawn"), "left_semi")
+    counted = rows.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    return counted.select(*cols, F.explode(drawn(h, p)).alias("_copy")).select(*cols)
