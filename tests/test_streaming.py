@@ -8,6 +8,7 @@ import tempfile
 from tidewater.operators.records import first_arrivals
 from tidewater.operators.refine import SILVER_STAGE, refine_silver
 from tidewater.schemas import BRONZE_FROM_LINES, DEVICE_EVENTS, EVENT_RECORD, SILVER
+from tidewater.sources.json_files import read_json
 from tidewater.sources.json_schema import load_schema
 from tidewater.sources.landing import ingest_lines
 from tidewater.streaming import io, refine, stateful
@@ -181,3 +182,12 @@ def test_stream_sessions_match_batch_sessions_on_time_ordered_input(spark):
     keyed = df.where("device_id = 'd1'").select(norm_device("device_id").alias("device_id"), "event_ts")
     want = {tuple(r) for r in sessionize(keyed).select("device_id", "start_ts", "end_ts", "events").collect()}
     assert got == want and len(want) == 3
+
+
+def test_json_folders_are_compressed_and_read_back(spark, tmp_path):
+    source, folder = f"{tmp_path}/source", tmp_path / "json"
+    spark.range(1000).write.parquet(source)
+    io.append_json(io.table_stream(spark, source, spark.range(1).schema), str(folder), f"{tmp_path}/checkpoint", max_records_per_file=100)
+    files = list(folder.glob("part-*"))
+    assert len(files) >= 10 and all(f.name.endswith(".json.gz") for f in files)
+    assert sorted(r["id"] for r in read_json(spark, str(folder), spark.range(1).schema).collect()) == list(range(1000))

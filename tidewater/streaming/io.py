@@ -61,15 +61,19 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list
 
 
 def append_json(df: DataFrame, path: str, checkpoint: str, max_records_per_file: int | None = None,
-                timeout_s: float | None = None) -> StreamingQuery:
+                timeout_s: float | None = None, compression: str = "gzip") -> StreamingQuery:
     """Checkpointed append of a stream to a JSON-lines folder; readers of the folder see only
-    files committed in the sink's log, so a restart adds no duplicates."""
+    files committed in the sink's log, so a restart adds no duplicates.
+
+    As text, events take many times the room of their table, so files are compressed; Spark's readers
+    tell by their names.  ``compression="none"`` writes plain text."""
     from tidewater.sources.json_files import JSON_OPTIONS
 
     writer = (
         df.writeStream.format("json")
         .outputMode("append")
         .options(**JSON_OPTIONS)
+        .option("compression", compression)
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
