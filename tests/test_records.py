@@ -55,6 +55,13 @@ def test_id_collisions(spark):
     assert [(r["id"], r["rows"], r["records"]) for r in got] == [(2, 2, 2)]
 
 
+def test_only_repeated_rows_are_compared_whole(spark):
+    rows = [ev(i, "d", 1, "/a") for i in range(100)] + [ev(7, "d", 1, "/a"), ev(8, "d", 1, "/b"), ev(None, "d", 1, "/a"), ev(None, "d", 1, "/a")]
+    df = spark.createDataFrame(rows, DEVICE_EVENTS)
+    assert sorted(str(r["id"]) for r in records.repeated(df, *df.columns).collect()) == ["7", "7", "None", "None"]
+    assert sorted(r["id"] for r in records.repeated(df.where("id is not null"), "id").collect()) == [7, 7, 8, 8]
+
+
 def test_source_file_audit(spark):
     rows = [ev(1, "d", 1, "/a"), ev(1, "d", 1, "/a"), ev(None, "d", 2, "/a"), ev(1, "d", 3, "/x/retry/a")]
     got = {r["source_file"]: r for r in records.source_file_audit(spark.createDataFrame(rows, DEVICE_EVENTS)).collect()}

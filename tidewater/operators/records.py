@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.schemas import RECORD_COLUMNS
-from tidewater.session import path_exists, read_parquet_if_any
+from tidewater.session import materialize, path_exists, read_parquet_if_any
 
 
 def first_arrivals(events: DataFrame, record_columns: list[str] | None = None) -> DataFrame:
@@ -30,10 +30,24 @@ def first_arrivals(events: DataFrame, record_columns: list[str] | None = None) -
     )
 
 
+def repeated(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose values in ``columns`` stand in more than one row, and at most a few others.
+
+    Only a hash of the values is counted, which takes little memory however wide the rows are.  Equal
+    values have equal hashes, so no repeat is missed; a row that only shares a hash comes along.  The
+    repeated hashes are stored, so that Spark knows their size and broadcasts them when they are few."""
+    values = F.xxhash64(*columns)
+    often = rows.groupBy(values.alias("_values")).agg(F.count(F.lit(1)).alias("_times")).where(F.col("_times") > 1)
+    stored = materialize(often.select("_values"), "repeated")
+    return rows.withColumn("_hash", values).join(stored, F.col("_hash") == F.col("_values"), "left_semi").drop("_hash")
+
+
 def id_collisions(events: DataFrame) -> DataFrame:
-    """Non-NULL ids carried by two or more distinct records (as after an emitter restart)."""
+    """Non-NULL ids carried by two or more distinct records (as after an emitter restart).
+
+    Whole records are compared only where an id is repeated."""
     per_record = (
-        events.where(F.col("id").isNotNull())
+        repeated(events.where(F.col("id").isNotNull()), "id")
         .groupBy(*RECORD_COLUMNS)
         .agg(
             F.count(F.lit(1)).alias("n"),
