@@ -70,15 +70,29 @@ def id_collisions(events: DataFrame) -> DataFrame:
 def source_file_audit(events: DataFrame, retry_marker: str = "/retry/") -> DataFrame:
     """Per landing file: rows, exact repeats within the file, distinct and NULL ids, arrival
     span, and whether the file is a redelivery."""
-    per_row = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
-    return per_row.groupBy("source_file").agg(
+    per_id = events.groupBy("source_file", "id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi")
+    )
+    files = per_id.groupBy("source_file").agg(
         F.sum("n").cast("long").alias("rows"),
-        (F.sum("n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
-        F.count_distinct("id").cast("long").alias("distinct_ids"),
+        F.count("id").cast("long").alias("distinct_ids"),
         F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(0)).cast("long").alias("null_ids"),
-        F.min("arrival_ts").alias("first_arrival"),
-        F.max("arrival_ts").alias("last_arrival"),
-    ).withColumn("redelivery", F.col("source_file").contains(retry_marker))
+        F.min("lo").alias("first_arrival"),
+        F.max("hi").alias("last_arrival"),
+    )
+    # Whole rows are compared only where one may be repeated.
+    per_row = repeated(events, *events.columns).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeats = per_row.groupBy(F.col("source_file").alias("_file")).agg(F.sum(F.col("n") - 1).alias("_repeats"))
+    return files.join(repeats, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
+        "source_file",
+        "rows",
+        F.coalesce("_repeats", F.lit(0)).cast("long").alias("repeated_rows"),
+        "distinct_ids",
+        "null_ids",
+        "first_arrival",
+        "last_arrival",
+        F.col("source_file").contains(retry_marker).alias("redelivery"),
+    )
 
 
 # ------------------------------------------------------------------------- keyed merge
