@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from tidewater.sources import large_files
 from tidewater.sources.landing import ingest_lines
 from tidewater.sources.large_files import ingest_large_file, read_landing_folder, read_numbered_lines
 
@@ -50,6 +51,24 @@ def test_every_line_has_its_place(spark, tmp_path, small_blocks, ending):
     assert sorted((r["file_path"], r["line_no"], r["line"]) for r in lines.collect()) == sorted(expected)
 
 
+def test_blocks_are_numbered_in_parts_without_moving_their_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "PART_BITS", 5)
+    draw = random.Random(3)
+    texts = [f"{draw.getrandbits(1200):x}" for _ in range(3000)]
+    (tmp_path / "all.txt").write_text("\n".join(texts))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "100000")  # less than the lines take, more than their first numbers
+    try:
+        lines = read_numbered_lines(spark, str(tmp_path / "all.txt"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert [r["line"] for r in lines.orderBy("line_no").collect()] == texts
+        assert lines.agg({"line_no": "max"}).first()[0] == len(texts) - 1
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_large_file_gives_the_same_rows_as_its_lines(spark, tmp_path, small_blocks):
     file = tmp_path / "all.json"
     texts = made_up_lines(1, 500)

@@ -3,6 +3,7 @@
 Spark splits a large text file into blocks and reads them in separate tasks, none of which knows how many
 lines come before its block.  Here every line is first stored with its block and its order of reading.
 The lines of each block are then counted, and the counts of the blocks before it give its first number.
+Blocks are counted in parts, so that no task ever has to gather the lines of a whole block.
 """
 
 from __future__ import annotations
@@ -14,16 +15,22 @@ from tidewater.session import materialize
 from tidewater.sources.landing import is_blank, parse_records, plain_path
 from tidewater.sources.tables import overwrite_table
 
+#: Lines of a block that are numbered together, as a power of two.
+PART_BITS = 16
+
 
 def number_lines(read: DataFrame) -> DataFrame:
     """``file_path``, 0-based ``line_no``, ``line`` and ``modified_ts`` from lines with their ``block`` (where it
     starts in the file) and ``position`` (rising, without gaps, within a block).
 
-    ``read`` is used twice, so positions must be stored with it.  Only one row for each block is grouped by file."""
-    blocks = read.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("lines"), F.min("position").alias("first"))
-    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
-    return read.join(starts, ["file_path", "block"]).select(
+    ``read`` is used twice, so positions must be stored with it.  Only one row for each part of a block is grouped by
+    file.  These rows are stored: their size is then known, and where they are few, lines are numbered in place."""
+    keys = ["file_path", "block", "part"]
+    read = read.withColumn("part", F.shiftright("position", PART_BITS))
+    parts = read.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.min("position").alias("first"))
+    earlier = Window.partitionBy("file_path").orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")
+    return read.join(materialize(parts.select(*keys, shift.alias("shift")), "line-starts"), keys).select(
         "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "line", "modified_ts"
     )
 
