@@ -71,7 +71,7 @@ class BitModel:
 def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all words, each closed by a space (the end mark is closed already), and the lengths."""
     closed = pc.if_else(pc.equal(words, END), END, pc.binary_join_element_wise(words, "", " ")).cast(pa.binary())
-    return np.frombuffer(b"".join(closed.to_pylist()), np.uint8), pc.binary_length(closed).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.frombuffer(b"".join(closed.to_numpy(zero_copy_only=False)), np.uint8), pc.binary_length(closed).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def bit_slots(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,14 +108,14 @@ def _all_slots(letters: np.ndarray, lengths: np.ndarray, groups: np.ndarray, dis
     bits = (own[:, None] >> np.arange(7, -1, -1)) & 1
     partial = (1 << np.arange(8)) | (own[:, None].astype(np.int64) >> np.arange(8, 0, -1))
     slots = np.empty((len(CONTEXTS), len(at), 8), np.int32)
+    last, reached = np.zeros(len(at), np.uint64), 0
     for i, (order, size) in enumerate(CONTEXTS):
         if order is None:
             seen = before[at] - before[starts[at]]
         else:
-            seen = np.zeros(len(at), np.uint64)
-            for k in range(1, order + 1):
-                inside = place >= k
-                seen[inside] = seen[inside] * np.uint64(0x100000001B3) + wide[at[inside] - k]
+            for k in range(reached + 1, order + 1):  # a longer context goes on from the one before
+                last = np.where(place >= k, last * np.uint64(0x100000001B3) + wide[np.maximum(at - k, 0)], last)
+            seen, reached = last, order
         seen = (seen + np.uint64(i) + (group[at] if order in (None, 0, 1) else np.uint64(0))) * _GOLDEN
         seen ^= seen >> np.uint64(29)
         hashed = (seen[:, None] + partial.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
@@ -143,7 +143,8 @@ def _steps(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
 
 def _stretched(counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log odds of a one by each context, and the gate; ``own`` bits are left out of their counts once."""
-    zeros, ones = counts[slots, 0], counts[slots, 1]
+    both = counts.view(np.complex64).ravel()[slots]  # one look-up for two counts that lie side by side
+    zeros, ones = both.real, both.imag
     if own is not None:
         zeros, ones = np.maximum(zeros - (own == 0), 0), np.maximum(ones - (own == 1), 0)
     seen = zeros + ones
@@ -152,6 +153,14 @@ def _stretched(counts: np.ndarray, slots: np.ndarray, own: np.ndarray | None = N
     return np.log((ones + 0.02) / (zeros + 0.02)), known * 4 + deepest
 
 
+def _mixed(weights: np.ndarray, gates: np.ndarray, stretched: np.ndarray) -> np.ndarray:
+    """Log odds of a one by all contexts together."""
+    odds = np.zeros(len(gates))
+    for own, by_context in zip(weights.T, stretched, strict=True):
+        odds += own[gates] * by_context
+    return odds
+
+
 def weight_slopes(model: BitModel, weights: np.ndarray, words: pa.Array, groups: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Per gate the slope of the words' log probability by each weight, then its curvature by each two."""
     n = len(CONTEXTS)
@@ -159,7 +168,7 @@ def weight_slopes(model: BitModel, weights: np.ndarray, words: pa.Array, groups:
     for part, letters, lengths in _steps(words):
         slots, bits, beginnings = bit_slots(letters, lengths, groups[part], model.owners)
         stretched, gates = _stretched(model.counts, slots, bits)
-        chance = 1 / (1 + np.exp(-np.clip((weights[gates].T * stretched).sum(0), -30, 30)))
+        chance = 1 / (1 + np.exp(-np.clip(_mixed(weights, gates, stretched), -30, 30)))
         often = _uses_of_bits(beginnings, times[part], lengths)
         # Bits in the order of their gates, so each gate is one small product of matrices.
         order = np.argsort(gates.astype(np.uint8), kind="stable")
@@ -200,8 +209,9 @@ def word_log_probabilities(model: BitModel, words: pa.Array, groups: np.ndarray)
     for part, letters, lengths in _steps(words):
         slots, bits, beginnings = bit_slots(letters, lengths, groups[part], model.owners)
         stretched, gates = _stretched(model.counts, slots)
-        odds = (model.weights[gates].T * stretched).sum(0)
-        each = -np.logaddexp(0, np.where(bits == 1, -odds, odds))
+        odds = _mixed(model.weights, gates, stretched)
+        against = np.where(bits == 1, -odds, odds)
+        each = -np.maximum(against, 0) - np.log(1 + np.exp(-np.abs(against)))
         found[part] = np.add.reduceat(each.reshape(-1, 8).sum(1)[beginnings], np.cumsum(lengths) - lengths)
     return found
 
@@ -385,7 +395,9 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         for batch in bounded(batches, "text"):
             own, before, owners = _running(batch)
             uses, own, texts = _uses_before(own, owners), _paired(own, before).view(np.int64), batch.num_rows
-            at = np.searchsorted(keys, own)
+            order = np.argsort(own)  # neighbours are found close together
+            at = np.empty(len(own), np.int64)
+            at[order] = np.searchsorted(keys, own[order])
             held = at < len(keys)
             held[held] = keys[at[held]] == own[held]
             which, o, u = at[held], owners[held], uses[held]

@@ -28,7 +28,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each vocabulary entry, the same in every task."""
         digest = xxhash.xxh3_64_intdigest
-        return np.fromiter(map(digest, self.vocabulary.cast(pa.binary()).to_pylist()), np.uint64, len(self.vocabulary))
+        return np.fromiter(map(digest, self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64, len(self.vocabulary))
 
     def owners(self) -> np.ndarray:
         """The text index of every word."""
