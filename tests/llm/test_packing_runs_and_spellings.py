@@ -13,7 +13,7 @@ from tidewater.llm import packing, periodic_runs, spellings
 
 def test_packed_sequences_hold_every_text_whole(spark):
     long = " ".join(f"word{i} and, more." for i in range(2000))
-    texts = [long, "One two.", "One two.", None, "", "  \t ", "It's <|endoftext|> 'll É́ a b..", "x" * 500] + ["short text"] * 40
+    texts = [long, "One two.", "One two.", None, "", "  \t ", "STOP, Stop. İ. ΣΑΣ; <|ENDOFTEXT|>", "It's <|endoftext|> 'll É́ a b..", "x" * 500] + ["short text"] * 40
     docs = spark.createDataFrame([(i if i else None, t, "x", i) for i, t in enumerate(texts)], "doc_id int, text string, length string, piece int")
     packed = packing.pack_pieces(packing.token_pieces(docs)).toPandas()
     library = Tokenizer.from_file(packing.default_tokenizer())

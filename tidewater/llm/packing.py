@@ -13,14 +13,17 @@ gives an empty result.  Extra columns of pieces are kept.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,8 +33,9 @@ from tidewater.llm.words import bounded, split_words
 
 SEQUENCE_LENGTH = 4096
 END_ID = 1
-#: Bytes of text that are tokenized at once, and distinct words after which a task forgets their ids.
-TEXT_BYTES, KNOWN_WORDS = 4 << 20, 500_000
+#: Bytes of text that are tokenized at once, distinct words after which a process forgets their ids, and
+#: words that the tokenizer gets in one line.
+TEXT_BYTES, KNOWN_WORDS, LINE_WORDS = 4 << 20, 500_000, 64
 MARKS = ".,;:!?"
 #: Pieces of one length that are numbered together, at least, and the most such groups a table has besides
 #: one for each length.
@@ -47,37 +51,62 @@ class WordIds:
     """Ids of whole texts by a lower-casing tokenizer whose tokens never hold white space, each distinct
     word tokenized once.
 
-    A first letter's case makes no difference to such a tokenizer, and a mark after a word's last letter
-    is a token of its own, so words that differ in these alone are tokenized together."""
+    Case makes no difference to such a tokenizer in words of letters, and a mark after them is a token of
+    its own, so words that differ in these alone are tokenized together."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.library = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        low = [w[0].lower() + w[1:] if "A" <= w[:1] <= "Z" else w for w in words]
-        marked = [w[-1:] in MARKS and w[-2:-1].isalpha() for w in low]
-        cores = [w[:-1] if m else w for w, m in zip(low, marked, strict=True)]
+        suffix, ids = json.loads(tokenizer)["model"].get("end_of_word_suffix"), self.library.get_vocab()
+        self.closing = np.zeros(max(ids.values(), default=0) + 1, bool)  # ids that only end a word
+        self.closing[[i for token, i in ids.items() if suffix and token.endswith(suffix)]] = True
+
+    def _learn(self, words: list[str]) -> None:
+        """Look up new words.  Those of letters go in lines, which are cut again where a word ends."""
+        plain, others = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        lines = [plain[i : i + LINE_WORDS] for i in range(0, len(plain), LINE_WORDS)]
+        for line, found in zip(lines, self.library.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = (np.flatnonzero(self.closing[ids]) + 1) * 4
+            if len(ends) == len(line):
+                raw, stops = ids.tobytes(), ends.tolist()
+                self.known.update((w, raw[i:j]) for w, i, j in zip(line, [0, *stops], stops, strict=False))
+            else:  # a word of several parts, or a tokenizer that doesn't tell where words end
+                others += line
+        found = self.library.encode_batch_fast(others, add_special_tokens=False)
+        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(others, found, strict=True))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes."""
+        distinct = words.dictionary_encode()
+        wanted = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
-        new = [*({*cores, *MARKS} - self.known.keys())]
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, array("I", x.ids).tobytes()) for w, x in zip(new, found, strict=True))
-        ids = self.known
-        return [ids[c] + ids[w[-1]] if m else ids[c] for w, c, m in zip(low, cores, marked, strict=True)]
+        self._learn([w for w in wanted if w not in self.known])
+        return pa.array([self.known[w] for w in wanted], pa.binary()).take(distinct.indices)
 
     def encode(self, texts: pa.Array, end: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each closed by ``end``, and the number of ids of each text."""
         words = split_words(texts)
-        parts = [*self._ids_of(words.vocabulary.cast(pa.string()).to_pylist()), np.array([end], "<u4").tobytes()]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(parts) - 1)
-        lengths, firsts = sizes[codes], (np.cumsum(sizes) - sizes)[codes]
-        places = np.repeat((firsts - (np.cumsum(lengths) - lengths)).astype(np.int32), lengths)
-        places += np.arange(len(places), dtype=np.int32)
-        owners = np.repeat(np.arange(len(texts)), np.diff(words.starts) + 1)
-        return np.frombuffer(b"".join(parts), "<u4")[places], np.bincount(owners, lengths, len(texts)).astype(np.int64)
+        own = words.vocabulary.cast(pa.string())
+        # A capital I with a dot becomes two characters, of which the latter would join a mark.
+        simple = pc.match_substring_regex(own, rf"^\p{{L}}*[^\P{{L}}\x{{130}}][{MARKS}]?$")
+        own = pc.if_else(simple, pc.ascii_lower(own), own)
+        marked = pc.and_(simple, pc.match_substring_regex(own, f"[{MARKS}]$"))
+        cores = self._ids_of(pc.if_else(marked, pc.utf8_slice_codeunits(own, 0, -1), own))
+        marks = self._ids_of(pc.if_else(marked, pc.utf8_slice_codeunits(own, -1), ""))
+        parts = pa.concat_arrays([pc.binary_join_element_wise(cores, marks, b""), pa.array([np.array([end], "<u4").tobytes()], pa.binary())])
+        found = parts.take(pa.array(np.insert(words.codes.astype(np.int64), words.starts[1:], len(parts) - 1)))
+        _, offsets, ids = found.buffers()
+        stops = np.frombuffer(offsets, np.int32)[np.append(0, words.starts[1:] + np.arange(1, len(texts) + 1))].astype(np.int64) // 4
+        return np.frombuffer(ids, "<u4", stops[-1]), np.diff(stops)
+
+
+@lru_cache(maxsize=1)
+def _coder(tokenizer: str) -> WordIds:
+    """One for all tasks of a process, which so share the words that they know."""
+    return WordIds(tokenizer)
 
 
 def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer: str | None = None, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -89,7 +118,7 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", token
     rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordIds(definition.value)
+        coder = _coder(definition.value)
         for batch in bounded(batches, "text", TEXT_BYTES):
             ids, totals = coder.encode(batch["text"])
             pieces = -(-totals // capacity)
