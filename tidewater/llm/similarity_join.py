@@ -34,8 +34,9 @@ from tidewater.llm.words import bounded, split_words
 
 #: Words in an n-gram, and the least similarity, unless a caller says otherwise.
 NGRAM, SIMILARITY = 5, Fraction(8, 10)
-#: Items that the sets of one side of a comparison hold together, about; larger groups are cut.
-BLOCK_ITEMS = 1 << 18
+#: Items that the sets of one side of a comparison hold together, about; larger groups are cut.  A set
+#: counts as so many items at least, because each set takes room for its similarity to every other.
+BLOCK_ITEMS, LEAST_ITEMS = 1 << 18, 1 << 7
 #: Bits of the filter that tells which documents are compared at all.
 FILTER_BITS = 1 << 26
 
@@ -150,8 +151,10 @@ def _forest(a_nodes: np.ndarray, a_sets: list[np.ndarray], b_nodes: np.ndarray,
         held = np.zeros((len(a_sets) + len(b_sets), min(width, int(column[-1]) + 1 - low)), np.float32)
         held[owners[part], column[part] - low] = 1
         shared += held[: len(a_sets)] @ held[len(a_sets) :].T
-    union = a_sizes[:, None] + b_sizes[None, :] - shared
-    linked = similarity.denominator * shared.astype(np.int64) >= similarity.numerator * union.astype(np.int64)
+    linked = np.empty(shared.shape, bool)
+    for row, size, both in zip(linked, a_sizes, shared, strict=True):  # one at a time: whole numbers take more room
+        both = both.astype(np.int64)
+        row[:] = similarity.denominator * both >= similarity.numerator * (size + b_sizes - both)
     # Breadth first over the links; every node is reached once.
     parents, seen_a, seen_b = [], np.zeros(len(a_nodes), bool), np.zeros(len(b_nodes), bool)
     for first in range(len(a_nodes)):
@@ -170,7 +173,7 @@ def _forest(a_nodes: np.ndarray, a_sets: list[np.ndarray], b_nodes: np.ndarray,
 
 def _dealt(members: DataFrame) -> DataFrame:
     """``members`` of each hub in blocks of bounded size; every block meets every other once, and itself."""
-    sizes = members.groupBy("hub").agg(F.sum("n_items").alias("all_items"))
+    sizes = members.groupBy("hub").agg(F.sum(F.greatest("n_items", F.lit(LEAST_ITEMS))).alias("all_items"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     blocks = members.join(sizes, "hub").withColumn("blocks", F.ceil(F.col("all_items") / BLOCK_ITEMS).cast("int")).withColumn("own", own)
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
@@ -201,27 +204,24 @@ def _plausible(members: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _compare(docs: DataFrame, members: DataFrame, key: str, text: str, ngram: int, similarity: Fraction) -> DataFrame:
     """Links (a, b) between nodes that share a hub: a spanning forest of those of each pair of blocks."""
-    spark = docs.sparkSession
     # An id may stand for several texts, or be missing, so a text is known by its id and its hash.
     wanted = members.select("doc_id", "copy").distinct()
     place = F.pmod(F.xxhash64("doc_id", "copy"), F.lit(FILTER_BITS))
     slot = place + 1  # buckets hold 32,768 values each and count from 1
     bits = wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    found = {r["bucket"]: r["bits"] for r in bits.collect()}  # at most FILTER_BITS in all
-    empty = bytes(4096)
-    bitmap = spark.sparkContext.broadcast(np.frombuffer(b"".join(bytes(found.get(b, empty)) for b in range(1, FILTER_BITS // 32768 + 1)), np.uint8))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch["slot"].to_numpy().astype(np.int64)
-            some = bitmap.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
-            for part in bounded([batch.filter(pa.array(some.astype(bool)))], "text"):
-                sets = item_sets(part["text"], ngram)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["copy"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["_id", "_copy", "items"])
+        for part in bounded(batches, "text"):
+            sets = item_sets(part["text"], ngram)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["copy"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["_id", "_copy", "items"])
 
     rows = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("copy"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    sets = rows.select("doc_id", "text", "copy", place.alias("slot")).mapInArrow(read, f"_id {kind}, _copy long, items array<long>")
+    # The filter holds FILTER_BITS at most, and drops most texts before they are sent to Python.
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    held = rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(saved(bits, "filter")), "bucket").where(F.getbit(byte, at % 8) == 1)
+    sets = held.select("doc_id", "text", "copy").mapInArrow(read, f"_id {kind}, _copy long, items array<long>")
 
     grouped = _dealt(members).join(sets, (F.col("copy") == F.col("_copy")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("hub", "low", "high", "own", "node", "items")
 
