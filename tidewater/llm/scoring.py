@@ -57,6 +57,8 @@ END = "\n"
 WEIGHING_PASSES = 3
 #: Shares that the spelling of words can have beside their own counts.
 SPELLING_SHARES = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
+#: Rows of a table of counts that a task hands over at once; a whole table would be held several times.
+SENT_ROWS = 1 << 16
 _STEP_BYTES = 1 << 14
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -245,6 +247,13 @@ def count_tokens(rows: DataFrame) -> DataFrame:
     return found.withColumn("all_times", F.sum("times").over(Window.partitionBy("word")))
 
 
+def used_slots(table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows (slot, zeros, ones) for the slots of a table that count something, in batches of bounded size."""
+    some = np.flatnonzero(table.any(1))
+    for part in np.array_split(some, len(some) // SENT_ROWS + 1):
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(table[part, 0]), pa.array(table[part, 1])], ["slot", "zeros", "ones"])
+
+
 def fit_bits(tokens: DataFrame) -> BitModel:
     """Bit counts and mixing weights, both from all training tokens."""
     spark, learned = tokens.sparkSession, tokens.where("times > 0").select("word", "group", "times")
@@ -261,8 +270,7 @@ def fit_bits(tokens: DataFrame) -> BitModel:
                 often = _uses_of_bits(beginnings, times[part], lengths)
                 for own in slots:
                     np.add.at(table.reshape(-1), own * 2 + bits, often)
-        some = np.flatnonzero(table[:-1].any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(table[some, 0]), pa.array(table[some, 1])], ["slot", "zeros", "ones"])
+        yield from used_slots(table[:-1])
 
     summed = learned.mapInArrow(count, "slot long, zeros double, ones double").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
     found = summed.select(F.col("slot").cast("int"), F.col("zeros").cast("float"), F.col("ones").cast("float")).toArrow()  # at most one row for each slot of the tables
